@@ -38,21 +38,36 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+# The CSV writer quotes an empty string ("") and leaves NULL unquoted and
+# empty.  Quoted empties are read through this marker so the two stay apart.
+_EMPTY_MARKER = "\u0000"
+
+
 def read_results_csv(
     spark: SparkSession, path: str, schema: str, has_index: bool = False
 ) -> DataFrame:
     """Read exported results back with declared types, dropping the leading
     index column when the export carries one.  Quoted fields may hold line
-    breaks, so records are parsed across lines."""
+    breaks, so records are parsed across lines; empty strings and NULLs are
+    told apart."""
     full = f"{INDEX_COLUMN} bigint, {schema}" if has_index else schema
     df = (
         spark.read.schema(full)
         .option("header", True)
         .option("multiLine", True)
+        .option("emptyValue", _EMPTY_MARKER)
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return df.drop(INDEX_COLUMN) if has_index else df
+    if has_index:
+        df = df.drop(INDEX_COLUMN)
+    restored = [
+        F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string"
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*restored)
 
 
 def read_results_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
