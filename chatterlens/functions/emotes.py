@@ -34,4 +34,4 @@ def message_tokens(message: Column) -> Column:
 def matched_emotes(message: Column, emotes: Column) -> Column:
     """Distinct tokens of the message that equal an entry of ``emotes``
     (exact, case-sensitive), sorted by code point."""
-    return F.array_sort(F.array_intersect(message_tokens(message), emotes))
+    return F.sort_array(F.array_intersect(message_tokens(message), emotes))

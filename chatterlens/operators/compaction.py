@@ -2,12 +2,14 @@
 
 The channel of a file is its name up to the first '-' (exact text, so channel
 ``foo`` never takes the files of ``foobar``).  Line order is file name, then
-line number.  Positions are computed with the distributed global rank: rows
-are range-partitioned on (channel, file_name, line_no), so a channel holding a
-third of all lines is spread over many tasks, and each channel's first rank
-comes from a per-channel minimum joined back with a size-checked lookup join.
-The per-channel output is a folder of part files whose name order is the line
-order, because each part holds a contiguous range of the sort.
+line number.  Lines are sorted once with the distributed global rank: rows are
+range-partitioned on (channel, file_name, line_no), so a channel holding a
+third of all lines is spread over many tasks.  Each channel's first rank comes
+from a per-channel minimum joined back with a size-checked lookup join.
+
+The per-channel output is a folder of part files written straight from the
+sorted, checkpointed ranges; each part holds a contiguous range of the sort,
+so reading a channel's parts in name order gives its lines in order.
 """
 
 from __future__ import annotations
@@ -19,30 +21,41 @@ from chatterlens.functions import strip_first_cr
 from chatterlens.operators.joins import lookup_join
 from chatterlens.operators.ranking import global_rank
 
+RANK = "_g"
+
 
 def channel_of_file(file_name) -> F.Column:
     return F.substring_index(file_name, "-", 1)
 
 
-def compact_channel_logs(lines: DataFrame) -> DataFrame:
-    """``channel, seq, value``: every input line with its 1-based position in its
-    channel's merged log and the first CR removed.  Nothing is dropped."""
+def rank_channel_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its channel, cleaned value and global rank ``_g`` in
+    (channel, file_name, line_no) order; checkpointed and range-sorted."""
     staged = lines.select(
         channel_of_file(F.col("file_name")).alias("channel"),
         "file_name",
         "line_no",
         strip_first_cr(F.col("value")).alias("value"),
     )
-    ranked = global_rank(staged, [F.asc("channel"), F.asc("file_name"), F.asc("line_no")], "_g")
-    starts = ranked.groupBy("channel").agg(F.min("_g").alias("_start"))
-    with_start = lookup_join(ranked, starts, ["channel"], salt_from=["_g"])
-    seq = (F.col("_g") - F.col("_start") + 1).cast("bigint")
+    return global_rank(staged, [F.asc("channel"), F.asc("file_name"), F.asc("line_no")], RANK)
+
+
+def number_within_channel(ranked: DataFrame) -> DataFrame:
+    """``channel, seq, value`` with seq = 1-based position in the channel."""
+    starts = ranked.groupBy("channel").agg(F.min(RANK).alias("_start"))
+    with_start = lookup_join(ranked, starts, ["channel"], salt_from=[RANK])
+    seq = (F.col(RANK) - F.col("_start") + 1).cast("bigint")
     return with_start.select("channel", seq.alias("seq"), "value")
 
 
-def write_channel_logs(compacted: DataFrame, out_path: str, partitions: int | None = None) -> None:
-    """Write one text log folder per channel (``channel=<name>/part-*``), lines
-    in ``seq`` order.  Input files are never touched."""
-    n = partitions or compacted.sparkSession.sparkContext.defaultParallelism
-    ordered = compacted.repartitionByRange(n, "channel", "seq").sortWithinPartitions("channel", "seq")
-    ordered.select("channel", "value").write.mode("errorifexists").partitionBy("channel").text(out_path)
+def compact_channel_logs(lines: DataFrame) -> DataFrame:
+    """``channel, seq, value``: every input line with its 1-based position in its
+    channel's merged log and the first CR removed.  Nothing is dropped."""
+    return number_within_channel(rank_channel_lines(lines))
+
+
+def write_channel_logs(ranked: DataFrame, out_path: str) -> None:
+    """Write one text log folder per channel (``channel=<name>/part-*``) from
+    ``rank_channel_lines`` output.  Input files are never touched."""
+    ordered = ranked.sortWithinPartitions("channel", RANK).select("channel", "value")
+    ordered.write.mode("errorifexists").partitionBy("channel").text(out_path)

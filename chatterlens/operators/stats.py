@@ -101,10 +101,10 @@ def box_stats(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
     number of values beyond the fences.  The quartiles reach the second pass
     as scalar subqueries, so nothing is cross-joined."""
     values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    quart = _quartiles(values)
-    q1 = quart.select(F.col("q")[0]).scalar()
-    med = quart.select(F.col("q")[1]).scalar()
-    q3 = quart.select(F.col("q")[2]).scalar()
+    # One scalar subquery for all three quartiles; its repeated references are
+    # planned once.
+    quart = _quartiles(values).select("q").scalar()
+    q1, med, q3 = quart[0], quart[1], quart[2]
     iqr = q3 - q1
     lo_fence = q1 - F.lit(whis) * iqr
     hi_fence = q3 + F.lit(whis) * iqr
@@ -130,9 +130,8 @@ def box_stats(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
 def outliers(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
     """Rows whose ``value`` lies beyond the box-plot fences of ``df``."""
     values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    quart = _quartiles(values)
-    q1 = quart.select(F.col("q")[0]).scalar()
-    q3 = quart.select(F.col("q")[2]).scalar()
+    quart = _quartiles(values).select("q").scalar()
+    q1, q3 = quart[0], quart[2]
     iqr = q3 - q1
     v = F.col(value).cast("double")
     return df.where((v < q1 - F.lit(whis) * iqr) | (v > q3 + F.lit(whis) * iqr))

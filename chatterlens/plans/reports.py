@@ -43,7 +43,8 @@ class ReportInputs:
 
 
 def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(tables.SCHEMAS[name]).parquet(path)
+    df = spark.read.schema(tables.SCHEMAS[name]).parquet(path)
+    return tables.spread_narrow_scan(df) if name == "chat_log_lines" else df
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:

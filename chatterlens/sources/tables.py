@@ -32,8 +32,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than the cluster has cores
+    (a few large files, or one Parquet row group), so parsing is not left to a
+    handful of tasks.  A scan of a real archive has far more splits than cores
+    and passes through untouched, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def chat_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "chat_log_lines")
+    return spread_narrow_scan(read_table(spark, tables_dir, "chat_log_lines"))
 
 
 def log_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

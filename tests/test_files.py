@@ -44,9 +44,9 @@ def test_channel_log_files_are_in_seq_order(spark):
     rows = [(f"hot-2024-01-{d:02d}.txt", n, f"line {d} {n}\r") for d in range(1, 8) for n in range(1, 40)]
     rows += [("cold-2024-01-01.txt", n, f"c {n}") for n in range(1, 5)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string").repartition(6)
-    compacted = compaction.compact_channel_logs(lines)
+    ranked = compaction.rank_channel_lines(lines)
     out = os.path.join(fresh_dir(), "logs")
-    compaction.write_channel_logs(compacted, out, partitions=5)
+    compaction.write_channel_logs(ranked, out)
     for channel in ("hot", "cold"):
         parts = sorted(glob.glob(os.path.join(out, f"channel={channel}", "part-*")))
         text = "".join(open(p, encoding="utf-8").read() for p in parts).splitlines()
