@@ -10,7 +10,7 @@ logs too large for exact distinct counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions import to_number
@@ -130,3 +130,35 @@ def join_coverage(channels: DataFrame, metadata: DataFrame, emote_lists: DataFra
             F.coalesce("list_rows", F.lit(0)).alias("list_rows"),
         )
     )
+
+
+def daily_channel_sentiment(messages: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per channel and calendar day (rows whose date is a real ``yyyy-MM-dd``
+    day): messages, mean sentiment, and the mean over the trailing
+    ``window_days`` days ending that day.  The window runs over one row per
+    channel and day, so a hot channel's window holds at most a year of rows."""
+    day = F.when(
+        F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"),
+        F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")).cast("date"),
+    )
+    daily = (
+        messages.where(F.col("channel").isNotNull())
+        .withColumn("day", day)
+        .where(F.col("day").isNotNull())
+        .groupBy("channel", "day")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.sum("sentiment").alias("_sum"),
+            F.count("sentiment").alias("_n"),
+        )
+    )
+    ordinal = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    trailing = Window.partitionBy("channel").orderBy(ordinal).rangeBetween(-(window_days - 1), 0)
+    n_window = F.sum("_n").over(trailing)
+    return daily.select(
+        "channel",
+        "day",
+        "messages",
+        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("avg_sentiment"),
+        F.when(n_window > 0, F.sum("_sum").over(trailing) / n_window).alias("avg_sentiment_7d"),
+    )

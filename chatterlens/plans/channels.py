@@ -62,3 +62,8 @@ def channel_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_channel_chatters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.approx_channel_stats(inputs.messages(spark, tables_dir))
+
+
+def channel_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and day: messages, mean sentiment and its trailing 7-day mean."""
+    return profiles.daily_channel_sentiment(inputs.messages(spark, tables_dir))

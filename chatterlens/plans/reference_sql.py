@@ -258,6 +258,36 @@ FROM (
   FROM channel_metadata) WHERE r = 1"""
 
 
+CHANNEL_DAILY_SENTIMENT = _with(PARSED_MESSAGES) + r""",
+daily AS (
+  SELECT channel, try_strptime(date, '%Y-%m-%d')::DATE AS day, count(*) AS messages,
+         sum(sentiment) AS s, count(sentiment) AS c
+  FROM scored
+  WHERE channel IS NOT NULL AND regexp_full_match(date, '\d{4}-\d{2}-\d{2}')
+    AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT channel, day, messages,
+       CASE WHEN c > 0 THEN s / c END AS avg_sentiment,
+       CASE WHEN sum(c) OVER w > 0 THEN sum(s) OVER w / sum(c) OVER w END AS avg_sentiment_7d
+FROM daily
+WINDOW w AS (PARTITION BY channel ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+LOG_ARRIVAL_DELAYS = r"""
+WITH tagged AS (
+  SELECT collector,
+         row_number() OVER (PARTITION BY file_name ORDER BY arrived_at, collector) = 1 AS is_first,
+         date_diff('day', try_strptime(regexp_extract(file_name, '^[^-]*-(\d{4}-\d{2}-\d{2})', 1), '%Y-%m-%d')::DATE,
+                   arrived_at::DATE) AS delay_days
+  FROM log_file_arrivals
+)
+SELECT collector, count(*) AS deliveries, count(*) FILTER (WHERE is_first) AS first_deliveries,
+       count(*) - count(*) FILTER (WHERE is_first) AS redeliveries,
+       count(*) FILTER (WHERE is_first AND delay_days >= 10) AS late_files,
+       quantile_cont(delay_days, 0.5) FILTER (WHERE is_first) AS median_delay_days
+FROM tagged GROUP BY collector"""
+
+
 def all_queries() -> dict[str, str]:
     """Statement per job name."""
     return {
@@ -293,4 +323,6 @@ def all_queries() -> dict[str, str]:
         "quarantined_chat_lines": QUARANTINED_CHAT_LINES,
         "upsert_emote_lists": UPSERT_EMOTE_LISTS,
         "upsert_channel_metadata": UPSERT_CHANNEL_METADATA,
+        "channel_daily_sentiment": CHANNEL_DAILY_SENTIMENT,
+        "log_arrival_delays": LOG_ARRIVAL_DELAYS,
     }

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from chatterlens.plans import channels, correlations, emotes, lookups, messages, reference_sql
+from chatterlens.plans import arrivals, channels, correlations, emotes, lookups, messages, reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 JOBS = {
@@ -42,6 +42,8 @@ JOBS = {
     "most_negative_emotes": emotes.most_negative_emotes,
     "rank_emotes": emotes.rank_emotes,
     "emote_sentiment_histogram": emotes.emote_sentiment_histogram,
+    "channel_daily_sentiment": channels.channel_daily_sentiment,
+    "log_arrival_delays": arrivals.log_arrival_delays,
 }
 
 
