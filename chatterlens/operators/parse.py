@@ -111,3 +111,12 @@ def valid_messages(classified: DataFrame) -> DataFrame:
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("is_valid")).select(*QUARANTINE_COLUMNS)
+
+
+IDENTIFIER_COLUMNS = ("date", "time", "user")
+
+
+def drop_identifiers(df: DataFrame, cols: tuple[str, ...] = IDENTIFIER_COLUMNS) -> DataFrame:
+    """Remove columns that identify when or by whom a message was written, for
+    tables that only need channel, text and score."""
+    return df.drop(*cols)

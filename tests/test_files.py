@@ -89,3 +89,12 @@ def test_lists_are_flattened_for_csv(spark):
 def test_blank_line_drop_keeps_single_space(spark):
     df = spark.createDataFrame([("",), (" ",), ("x",)], "value string")
     assert sorted(r[0] for r in line_ops.drop_blank_lines(df).collect()) == [" ", "x"]
+
+
+def test_text_log_file_cap_takes_first_names(spark):
+    folder = fresh_dir()
+    for name in ("b-1.txt", "a-2.txt", "a-1.txt"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(f"line of {name}\n")
+    capped = text_logs.read_chat_logs(spark, os.path.join(folder, "*.txt"), max_files=2)
+    assert sorted(r["file_name"] for r in capped.collect()) == ["a-1.txt", "a-2.txt"]
