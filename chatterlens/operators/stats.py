@@ -9,7 +9,7 @@ than by users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions import unit_hash
@@ -62,8 +62,8 @@ def histogram(
     spark = df.sparkSession
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     frame = frame.select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"))
-    # The frame has exactly ``bins`` rows: a proven bound for broadcasting.
-    joined = counts.join(F.broadcast(frame), "bin", "right")
+    # ``counts`` has at most ``bins`` rows: a proven bound for broadcasting.
+    joined = frame.join(F.broadcast(counts), "bin", "left")
     return joined.select("bin", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
@@ -95,19 +95,27 @@ def _quartiles(values: DataFrame) -> DataFrame:
     return values.agg(q.alias("q"), F.count(F.lit(1)).alias("n"))
 
 
+def _quartile_values(values: DataFrame) -> tuple[Column, Column, Column]:
+    row = _quartiles(values).first()
+    q = row["q"] if row is not None and row["q"] is not None else [None, None, None]
+    return tuple(F.lit(v).cast("double") for v in q)
+
+
+def _fences(q1: Column, q3: Column, whis: float) -> tuple[Column, Column]:
+    iqr = q3 - q1
+    return q1 - F.lit(whis) * iqr, q3 + F.lit(whis) * iqr
+
+
 def box_stats(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
     """Box-plot figures: n, linearly interpolated quartiles, whiskers at the
     furthest values within ``whis`` IQR of the box (never inside it) and the
-    number of values beyond the fences.  The quartiles reach the second pass
-    as scalar subqueries, so nothing is cross-joined."""
+    number of values beyond the fences.  The quartiles come from one small
+    job and reach the second pass as literals, so nothing is cross-joined."""
     values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    # One scalar subquery for all three quartiles; its repeated references are
-    # planned once.
-    quart = _quartiles(values).select("q").scalar()
-    q1, med, q3 = quart[0], quart[1], quart[2]
-    iqr = q3 - q1
-    lo_fence = q1 - F.lit(whis) * iqr
-    hi_fence = q3 + F.lit(whis) * iqr
+    # The three quartiles are one row: computed by one job, then used as
+    # literals so the fences do not re-plan the quartile aggregate.
+    q1, med, q3 = _quartile_values(values)
+    lo_fence, hi_fence = _fences(q1, q3, whis)
     x = F.col("x")
     agg = values.agg(
         F.count(F.lit(1)).alias("n"),
@@ -130,11 +138,10 @@ def box_stats(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
 def outliers(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
     """Rows whose ``value`` lies beyond the box-plot fences of ``df``."""
     values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    quart = _quartiles(values).select("q").scalar()
-    q1, q3 = quart[0], quart[2]
-    iqr = q3 - q1
+    q1, _, q3 = _quartile_values(values)
+    lo_fence, hi_fence = _fences(q1, q3, whis)
     v = F.col(value).cast("double")
-    return df.where((v < q1 - F.lit(whis) * iqr) | (v > q3 + F.lit(whis) * iqr))
+    return df.where((v < lo_fence) | (v > hi_fence))
 
 
 def sample_by_hash(df: DataFrame, key: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
