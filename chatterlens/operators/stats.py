@@ -2,9 +2,8 @@
 figures, repeatable samples and approximate quantiles.
 
 All are global aggregates with partial (map-side) aggregation.  Exact
-quartiles use Spark's ``percentile``, whose buffer holds one counter per
-distinct value, so its memory is bounded by distinct message counts rather
-than by users.
+quartiles use Spark's weighted ``percentile`` over (value, multiplicity)
+pairs, so memory is bounded by distinct message counts rather than by users.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions import unit_hash
 from chatterlens.operators.ranking import global_rank
+from chatterlens.session import checkpoint_root
 
 
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -90,15 +90,21 @@ def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _quartiles(values: DataFrame) -> DataFrame:
-    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return values.agg(q.alias("q"), F.count(F.lit(1)).alias("n"))
+def _weighted_values(df: DataFrame, value: str) -> DataFrame:
+    """Distinct non-NULL values with their multiplicity ``w``, checkpointed: at
+    most one row per distinct value (message counts take few distinct
+    values), and both passes of the box statistics read it instead of
+    recomputing the source."""
+    checkpoint_root(df.sparkSession)
+    values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    return values.groupBy("x").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
 
 
-def _quartile_values(values: DataFrame) -> tuple[Column, Column, Column]:
-    row = _quartiles(values).first()
-    q = row["q"] if row is not None and row["q"] is not None else [None, None, None]
-    return tuple(F.lit(v).cast("double") for v in q)
+def _quartile_values(weighted: DataFrame) -> tuple[Column, Column, Column]:
+    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w"))
+    row = weighted.agg(q.alias("q")).first()
+    got = row["q"] if row is not None and row["q"] is not None else [None, None, None]
+    return tuple(F.lit(v).cast("double") for v in got)
 
 
 def _fences(q1: Column, q3: Column, whis: float) -> tuple[Column, Column]:
@@ -111,17 +117,15 @@ def box_stats(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
     furthest values within ``whis`` IQR of the box (never inside it) and the
     number of values beyond the fences.  The quartiles come from one small
     job and reach the second pass as literals, so nothing is cross-joined."""
-    values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    # The three quartiles are one row: computed by one job, then used as
-    # literals so the fences do not re-plan the quartile aggregate.
-    q1, med, q3 = _quartile_values(values)
+    weighted = _weighted_values(df, value)
+    q1, med, q3 = _quartile_values(weighted)
     lo_fence, hi_fence = _fences(q1, q3, whis)
-    x = F.col("x")
-    agg = values.agg(
-        F.count(F.lit(1)).alias("n"),
+    x, w = F.col("x"), F.col("w")
+    agg = weighted.agg(
+        F.coalesce(F.sum(w), F.lit(0)).alias("n"),
         F.min(F.when(x >= lo_fence, x)).alias("in_lo"),
         F.max(F.when(x <= hi_fence, x)).alias("in_hi"),
-        F.count(F.when((x < lo_fence) | (x > hi_fence), x)).alias("n_out"),
+        F.coalesce(F.sum(F.when((x < lo_fence) | (x > hi_fence), w)), F.lit(0)).alias("n_out"),
     )
     has = F.col("n") > 0
     return agg.select(
@@ -137,8 +141,7 @@ def box_stats(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
 
 def outliers(df: DataFrame, value: str, whis: float = 1.5) -> DataFrame:
     """Rows whose ``value`` lies beyond the box-plot fences of ``df``."""
-    values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    q1, _, q3 = _quartile_values(values)
+    q1, _, q3 = _quartile_values(_weighted_values(df, value))
     lo_fence, hi_fence = _fences(q1, q3, whis)
     v = F.col(value).cast("double")
     return df.where((v < lo_fence) | (v > hi_fence))
