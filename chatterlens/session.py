@@ -7,6 +7,7 @@ read from the session; callers (a cluster launcher, the tests) set it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,14 +18,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering it with the context.
 
-    Raises when neither the context nor the session configuration names one:
-    a cluster job must not fall back to a machine-local folder.
+    A single-machine session (``local`` master) that names none gets a fresh
+    folder on its own disk, which all its executor threads share.  On a
+    cluster this raises instead: a machine-local folder would be lost with the
+    executor that wrote it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="chatterlens-checkpoints-")
     if not configured:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"

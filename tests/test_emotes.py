@@ -1,4 +1,6 @@
-"""Emote-list parsing and matching rules."""
+"""Emote-list parsing and matching rules.
+
+The log lines, user names, channels and lists here are made up for the test."""
 
 from __future__ import annotations
 

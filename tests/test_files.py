@@ -1,5 +1,7 @@
 """Text logs, CSV lookups, compaction output and result round trips, each in a
-fresh temporary folder."""
+fresh temporary folder.
+
+The log lines, user names, channels and lists here are made up for the test."""
 
 from __future__ import annotations
 

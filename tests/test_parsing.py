@@ -1,4 +1,6 @@
-"""Line parsing, validation, pseudonyms and the baseline scorer."""
+"""Line parsing, validation, pseudonyms and the baseline scorer.
+
+The log lines, user names, channels and lists here are made up for the test."""
 
 from __future__ import annotations
 

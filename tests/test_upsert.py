@@ -1,4 +1,6 @@
-"""Keyed latest-wins merges."""
+"""Keyed latest-wins merges.
+
+The log lines, user names, channels and lists here are made up for the test."""
 
 from __future__ import annotations
 
