@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.operators import emotes, parse, profiles, ranking, stats
+from chatterlens.operators import emotes, parse, profiles, ranking, scoring, stats
 from chatterlens.plans.users import SAMPLE_FRACTION, SAMPLE_SEED
 from chatterlens.session import scratch_path
 from chatterlens.sources import results, tables
@@ -52,18 +52,24 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def score_and_store(spark: SparkSession, inputs: ReportInputs, out_dir: str, first_word_only: bool = False) -> DataFrame:
-    """Parse and score every log line once and keep the messages table."""
+def score_and_store(spark: SparkSession, inputs: ReportInputs, out_dir: str, first_word_only: bool = False,
+                    model=None) -> DataFrame:
+    """Parse and score every log line once and keep the messages table.  With
+    a classifier ``model`` spec, each distinct text is scored once by it
+    instead of by the baseline scorer."""
     lines = _read(spark, inputs.chat_log_lines, "chat_log_lines")
-    return _save(parse.parse_chat_lines(lines, first_word_only=first_word_only), f"{out_dir}/messages")
+    msgs = parse.parse_chat_lines(lines, first_word_only=first_word_only)
+    if model is not None:
+        msgs = scoring.rescore_messages(msgs, model)
+    return _save(msgs, f"{out_dir}/messages")
 
 
 def run_sentiment_report(spark: SparkSession, inputs: ReportInputs, out_dir: str, top: int = 10,
-                         top_users: int = 20) -> DataFrame:
+                         top_users: int = 20, model=None) -> DataFrame:
     """Write the channel, user and emote tables and their five top lists under
     ``out_dir``; return the four correlations (uniqueness, activity, viewers,
     emote count with metadata) as ``statistic, corr, n``."""
-    msgs = score_and_store(spark, inputs, out_dir)
+    msgs = score_and_store(spark, inputs, out_dir, model=model)
     lists = emotes.parse_emote_lists(_read(spark, inputs.emote_lists, "emote_lists"))
     meta = profiles.normalize_metadata(_read(spark, inputs.channel_metadata, "channel_metadata"))
 
@@ -101,11 +107,11 @@ def chat_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_sentiment_report(spark, ReportInputs.from_folder(tables_dir), scratch_path(spark, "report"))
 
 
-def run_distribution_report(spark: SparkSession, inputs: ReportInputs, out_dir: str) -> DataFrame:
+def run_distribution_report(spark: SparkSession, inputs: ReportInputs, out_dir: str, model=None) -> DataFrame:
     """Write both sentiment histograms, the two trend lines over the user sample
     and its box statistics and outlier rows; return the histograms as
     ``subject, bin, lo, hi, count`` (emote bins first, then channel bins)."""
-    msgs = score_and_store(spark, inputs, out_dir)
+    msgs = score_and_store(spark, inputs, out_dir, model=model)
     lists = emotes.parse_emote_lists(_read(spark, inputs.emote_lists, "emote_lists"))
     emote_table = emotes.emote_sentiment(emotes.emote_pairs(msgs, lists))
     channels = profiles.channel_stats(msgs)
