@@ -63,3 +63,16 @@ def test_salted_join_beyond_broadcast_limit_gives_same_rows(spark):
                          salt_buckets=7)
     assert "_salt" not in salted.columns
     assert sorted(small.collect()) == sorted(salted.select(*small.columns).collect())
+
+
+def test_salted_join_on_real_messages_matches_broadcast(spark, sf001):
+    from chatterlens.operators.joins import hot_keys, lookup_join
+    from chatterlens.plans import inputs
+
+    msgs = inputs.messages(spark, sf001).where("message is not null").select(
+        "file_name", "line_no", "channel", "message", "sentiment")
+    lists = inputs.emote_lists(spark, sf001)
+    assert hot_keys(msgs, ["channel"]).count() >= 1
+    plain = lookup_join(msgs, lists, ["channel"], salt_from=["file_name", "line_no"])
+    salted = lookup_join(msgs, lists, ["channel"], salt_from=["file_name", "line_no"], max_broadcast_bytes=0)
+    assert plain.exceptAll(salted).isEmpty() and salted.exceptAll(plain).isEmpty()
