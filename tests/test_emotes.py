@@ -72,7 +72,13 @@ def test_salted_join_on_real_messages_matches_broadcast(spark, sf001):
     msgs = inputs.messages(spark, sf001).where("message is not null").select(
         "file_name", "line_no", "channel", "message", "sentiment")
     lists = inputs.emote_lists(spark, sf001)
-    assert hot_keys(msgs, ["channel"]).count() >= 1
-    plain = lookup_join(msgs, lists, ["channel"], salt_from=["file_name", "line_no"])
-    salted = lookup_join(msgs, lists, ["channel"], salt_from=["file_name", "line_no"], max_broadcast_bytes=0)
-    assert plain.exceptAll(salted).isEmpty() and salted.exceptAll(plain).isEmpty()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    # With 32 partitions the channel holding a tenth of all lines is hot.
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        assert hot_keys(msgs, ["channel"]).count() >= 1
+        plain = lookup_join(msgs, lists, ["channel"], salt_from=["file_name", "line_no"])
+        salted = lookup_join(msgs, lists, ["channel"], salt_from=["file_name", "line_no"], max_broadcast_bytes=0)
+        assert plain.exceptAll(salted).isEmpty() and salted.exceptAll(plain).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
