@@ -50,8 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest":
         messages.write_ingest(messages.classify_lines(spark, args.tables), args.out)
     elif args.job == "compact":
-        ranked = compaction.rank_channel_lines(tables.chat_log_lines(spark, args.tables))
-        compaction.write_channel_logs(ranked, args.out)
+        compaction.write_channel_logs(tables.chat_log_lines(spark, args.tables), args.out)
 
 
 if __name__ == "__main__":

@@ -81,6 +81,6 @@ def baseline_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_channel_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the daily files of each channel into one ordered channel log,
     write it as text per channel, and return ``channel, seq, value``."""
-    ranked = compaction.rank_channel_lines(tables.chat_log_lines(spark, tables_dir))
-    compaction.write_channel_logs(ranked, scratch_path(spark, "channel-logs"))
-    return compaction.number_within_channel(ranked)
+    lines = tables.chat_log_lines(spark, tables_dir)
+    compaction.write_channel_logs(lines, scratch_path(spark, "channel-logs"))
+    return compaction.compact_channel_logs(lines)

@@ -31,7 +31,9 @@ def test_text_logs_keep_stray_cr_and_compact_by_exact_prefix(spark):
             fh.write(data)
     raw = text_logs.read_chat_logs(spark, os.path.join(folder, "*.txt"))
     assert raw.where(F.col("value").contains("st\rray")).count() == 1
-    numbered = raw.withColumn("line_no", F.monotonically_increasing_id())
+    # Gapped line numbers from the scan order, so the exact renumbering path
+    # runs; the archive tables cover files numbered 1..n.
+    numbered = raw.withColumn("line_no", F.monotonically_increasing_id() * 3 + 1)
     compacted = compaction.compact_channel_logs(numbered)
     got = {(r["channel"], r["seq"]): r["value"] for r in compacted.collect()}
     assert got == {
@@ -46,9 +48,8 @@ def test_channel_log_files_are_in_seq_order(spark):
     rows = [(f"hot-2024-01-{d:02d}.txt", n, f"line {d} {n}\r") for d in range(1, 8) for n in range(1, 40)]
     rows += [("cold-2024-01-01.txt", n, f"c {n}") for n in range(1, 5)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string").repartition(6)
-    ranked = compaction.rank_channel_lines(lines)
     out = os.path.join(fresh_dir(), "logs")
-    compaction.write_channel_logs(ranked, out)
+    compaction.write_channel_logs(lines, out)
     for channel in ("hot", "cold"):
         parts = sorted(glob.glob(os.path.join(out, f"channel={channel}", "part-*")))
         text = "".join(open(p, encoding="utf-8").read() for p in parts).splitlines()
@@ -100,3 +101,14 @@ def test_text_log_file_cap_takes_first_names(spark):
             fh.write(f"line of {name}\n")
     capped = text_logs.read_chat_logs(spark, os.path.join(folder, "*.txt"), max_files=2)
     assert sorted(r["file_name"] for r in capped.collect()) == ["a-1.txt", "a-2.txt"]
+
+
+def test_dense_and_gapped_files_number_in_order(spark):
+    rows = [("ch-2024-01-01.txt", n, f"a{n}") for n in (1, 2, 3)]
+    rows += [("ch-2024-01-02.txt", n, f"b{n}") for n in (5, 9, 12)]
+    rows += [("ch-2024-01-03.txt", n, f"c{n}") for n in (1, 2)]
+    rows += [("ch2-2024-01-01.txt", n, f"d{n}") for n in (2, 3)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string").repartition(3)
+    got = sorted((r["channel"], r["seq"], r["value"]) for r in compaction.compact_channel_logs(lines).collect())
+    assert got == [("ch", 1, "a1"), ("ch", 2, "a2"), ("ch", 3, "a3"), ("ch", 4, "b5"), ("ch", 5, "b9"),
+                   ("ch", 6, "b12"), ("ch", 7, "c1"), ("ch", 8, "c2"), ("ch2", 1, "d2"), ("ch2", 2, "d3")]
