@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import hashlib
 
-import pytest
 
 from chatterlens.functions import strip_first_cr
 from chatterlens.operators import lines as line_ops
