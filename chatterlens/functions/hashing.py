@@ -12,9 +12,15 @@ _SCORE_SCALE = float(2**23)
 _UNIT_SCALE = float(2**24)
 
 
-def _seeded_24bit(text: Column, seed: int) -> Column:
+def seeded_bits(text: Column, seed: int = 7) -> Column:
+    """The 24-bit integer (six hex digits of md5('<seed>:' || text)) behind the
+    baseline score and the unit hash."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), text))
-    return F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("double")
+    return F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("bigint")
+
+
+def _seeded_24bit(text: Column, seed: int) -> Column:
+    return seeded_bits(text, seed).cast("double")
 
 
 def baseline_score(text: Column, seed: int = 7) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions import unit_hash
+from chatterlens.functions.hashing import seeded_bits, unit_hash
 from chatterlens.operators.ranking import global_rank
 from chatterlens.session import checkpoint_root
 
@@ -153,16 +153,51 @@ def sample_by_hash(df: DataFrame, key: str, fraction: float = 0.1, seed: int = 7
     return df.where(unit_hash(F.col(key), seed) < F.lit(fraction))
 
 
+_RADIX = 12
+_TIE_RANK_LIMIT = 10_000
+
+
+def _select_bucket(counts: list[tuple[int, int]], k: int) -> tuple[int, int]:
+    """The bucket holding the k-th smallest value, and how many values lie in
+    lower buckets.  ``counts`` are (bucket, rows) pairs."""
+    below = 0
+    for bucket, rows in sorted(counts):
+        if below + rows >= k:
+            return bucket, below
+        below += rows
+    raise ValueError("k exceeds the row count")
+
+
 def sample_exact(df: DataFrame, key: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Exactly round(fraction * n) rows (halves to even) with the smallest key
-    hashes, ties by key.  Ranked with the distributed global rank, so the sample
-    size may grow with the table."""
-    h = unit_hash(F.col(key), seed)
-    keyed = df.withColumn("_h", h)
-    n = df.agg(F.count(F.lit(1))).scalar()
-    k = F.bround(n * F.lit(fraction), 0)
-    ranked = global_rank(keyed, [F.asc("_h"), F.asc(key)], "_rank")
-    return ranked.where(F.col("_rank") <= k).select(*df.columns)
+    hashes, ties by key.
+
+    The seeded hash is a 24-bit integer, so the k-th smallest is found by radix
+    selection: rows are counted per top 12 bits, then per full hash inside the
+    one top bucket that holds the k-th row.  Each count table has at most 4096
+    rows whatever the table size, so it is read on the driver.  Rows below the
+    threshold hash are kept; among rows tied at it, the first by key are taken
+    (a top-k, or the distributed rank when the tie is large)."""
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("_h", seeded_bits(F.col(key), seed)).checkpoint(eager=True)
+    n = keyed.count()
+    k = int(round(fraction * n))
+    if k == 0:
+        return keyed.where(F.lit(False)).select(*df.columns)
+    top = F.shiftright(F.col("_h"), _RADIX)
+    coarse = [(r[0], r[1]) for r in keyed.groupBy(top.alias("b")).count().collect()]
+    bucket, below = _select_bucket(coarse, k)
+    fine = [(r[0], r[1]) for r in keyed.where(top == bucket).groupBy("_h").count().collect()]
+    threshold, below = _select_bucket(fine, k - below)
+    below_total = sum(rows for b, rows in coarse if b < bucket) + below
+    take = k - below_total
+    under = keyed.where(F.col("_h") < threshold)
+    tied = keyed.where(F.col("_h") == threshold)
+    if take <= _TIE_RANK_LIMIT:
+        chosen = tied.orderBy(F.asc(key)).limit(take)
+    else:
+        chosen = global_rank(tied, [F.asc(key)], "_rank").where(F.col("_rank") <= take).drop("_rank")
+    return under.select(*df.columns).unionByName(chosen.select(*df.columns))
 
 
 def approx_quartiles(df: DataFrame, value: str, accuracy: int = 10000) -> DataFrame:
