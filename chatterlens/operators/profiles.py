@@ -162,3 +162,54 @@ def daily_channel_sentiment(messages: DataFrame, window_days: int = 7) -> DataFr
         F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("avg_sentiment"),
         F.when(n_window > 0, F.sum("_sum").over(trailing) / n_window).alias("avg_sentiment_7d"),
     )
+
+
+VALID_CLOCK = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+
+
+def hourly_channel_activity(messages: DataFrame) -> DataFrame:
+    """Per channel and hour of day (rows whose time is a real ``HH:mm:ss``):
+    rows, distinct non-NULL users and mean sentiment."""
+    hour = F.when(F.col("time").rlike(VALID_CLOCK), F.substring("time", 1, 2).cast("int"))
+    return (
+        messages.where(F.col("channel").isNotNull())
+        .withColumn("hour", hour)
+        .where(F.col("hour").isNotNull())
+        .groupBy("channel", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_distinct("user").alias("chatters"),
+            F.avg("sentiment").alias("avg_sentiment"),
+        )
+    )
+
+
+def repeated_text_share(messages: DataFrame, min_repeats: int = 5) -> DataFrame:
+    """Per channel: messages with text, those whose exact text occurs at least
+    ``min_repeats`` times in the channel (chants, copied walls, bot notices),
+    their share, and mean sentiment of all and of the repeated messages.
+
+    Texts are counted per (channel, text) first; a chant repeated by a third
+    of all rows collapses to one row per map task before the shuffle."""
+    texts = (
+        messages.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
+        .groupBy("channel", "message")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("sentiment").alias("_s"))
+    )
+    rep = F.col("_n") >= min_repeats
+    per = texts.groupBy("channel").agg(
+        F.sum("_n").alias("messages"),
+        F.coalesce(F.sum(F.when(rep, F.col("_n"))), F.lit(0)).alias("repeated_messages"),
+        F.sum("_s").alias("_s_all"),
+        F.sum(F.when(rep, F.col("_s"))).alias("_s_rep"),
+    )
+    return per.select(
+        "channel",
+        F.col("messages").cast("bigint").alias("messages"),
+        F.col("repeated_messages").cast("bigint").alias("repeated_messages"),
+        (F.col("repeated_messages") / F.col("messages")).alias("repeated_share"),
+        (F.col("_s_all") / F.col("messages")).alias("avg_sentiment"),
+        F.when(F.col("repeated_messages") > 0, F.col("_s_rep") / F.col("repeated_messages")).alias(
+            "avg_sentiment_repeated"
+        ),
+    )

@@ -67,3 +67,13 @@ def approx_channel_chatters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel and day: messages, mean sentiment and its trailing 7-day mean."""
     return profiles.daily_channel_sentiment(inputs.messages(spark, tables_dir))
+
+
+def channel_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and hour of day: messages, distinct chatters, mean sentiment."""
+    return profiles.hourly_channel_activity(inputs.messages(spark, tables_dir))
+
+
+def repeated_text_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: how much of its chat is repeated text, and its mood."""
+    return profiles.repeated_text_share(inputs.messages(spark, tables_dir))

@@ -288,6 +288,27 @@ SELECT collector, count(*) AS deliveries, count(*) FILTER (WHERE is_first) AS fi
 FROM tagged GROUP BY collector"""
 
 
+CHANNEL_HOURLY_ACTIVITY = _with(PARSED_MESSAGES) + r"""
+SELECT channel, substr(time, 1, 2)::INTEGER AS hour, count(*) AS messages,
+       count(DISTINCT user_name) AS chatters, avg(sentiment) AS avg_sentiment
+FROM scored
+WHERE channel IS NOT NULL AND regexp_full_match(time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+GROUP BY channel, hour"""
+
+REPEATED_TEXT_SHARE = _with(PARSED_MESSAGES) + r""",
+texts AS (
+  SELECT channel, message, count(*) AS n, sum(sentiment) AS s
+  FROM scored WHERE channel IS NOT NULL AND message IS NOT NULL GROUP BY channel, message
+)
+SELECT channel, sum(n)::BIGINT AS messages,
+       coalesce(sum(n) FILTER (WHERE n >= 5), 0)::BIGINT AS repeated_messages,
+       coalesce(sum(n) FILTER (WHERE n >= 5), 0)::DOUBLE / sum(n) AS repeated_share,
+       sum(s) / sum(n) AS avg_sentiment,
+       CASE WHEN coalesce(sum(n) FILTER (WHERE n >= 5), 0) > 0
+            THEN sum(s) FILTER (WHERE n >= 5) / sum(n) FILTER (WHERE n >= 5) END AS avg_sentiment_repeated
+FROM texts GROUP BY channel"""
+
+
 def all_queries() -> dict[str, str]:
     """Statement per job name."""
     return {
@@ -325,4 +346,6 @@ def all_queries() -> dict[str, str]:
         "upsert_channel_metadata": UPSERT_CHANNEL_METADATA,
         "channel_daily_sentiment": CHANNEL_DAILY_SENTIMENT,
         "log_arrival_delays": LOG_ARRIVAL_DELAYS,
+        "channel_hourly_activity": CHANNEL_HOURLY_ACTIVITY,
+        "repeated_text_share": REPEATED_TEXT_SHARE,
     }

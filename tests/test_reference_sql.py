@@ -44,6 +44,8 @@ JOBS = {
     "emote_sentiment_histogram": emotes.emote_sentiment_histogram,
     "channel_daily_sentiment": channels.channel_daily_sentiment,
     "log_arrival_delays": arrivals.log_arrival_delays,
+    "channel_hourly_activity": channels.channel_hourly_activity,
+    "repeated_text_share": channels.repeated_text_share,
 }
 
 
