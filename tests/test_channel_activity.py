@@ -95,3 +95,66 @@ def test_repeated_text_share_counts_hot_text_whole(spark):
     assert (row["messages"], row["repeated_messages"]) == (4500, 3000)
     assert row["avg_sentiment_repeated"] == pytest.approx(1.0)
     assert row["avg_sentiment"] == pytest.approx((3000 - 1500) / 4500)
+
+
+DAILY_SCHEMA = "channel string, date string, sentiment double"
+
+# Made-up dated rows: gaps longer than the window, an impossible day, a
+# malformed date, a NULL sentiment and a NULL channel.
+DAILY_ROWS = [
+    ("a", "2021-01-01", 1.0),
+    ("a", "2021-01-01", 0.0),
+    ("a", "2021-01-03", -1.0),
+    ("a", "2021-01-07", 0.5),
+    ("a", "2021-01-08", None),
+    ("a", "2021-01-20", 0.25),
+    ("a", "2021-02-30", 1.0),
+    ("a", "2021-1-05", 1.0),
+    ("b", "2020-12-31", -0.5),
+    ("b", "2021-01-06", 0.5),
+    (None, "2021-01-01", 1.0),
+]
+
+
+def test_daily_channel_sentiment_matches_brute_force(spark):
+    import datetime as dt
+
+    def real_day(text):
+        try:
+            return dt.date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text) else None
+        except ValueError:
+            return None
+
+    days = defaultdict(list)
+    for channel, date, sentiment in DAILY_ROWS:
+        day = real_day(date)
+        if channel is not None and day is not None:
+            days[(channel, day)].append(sentiment)
+
+    def mean(values):
+        values = [v for v in values if v is not None]
+        return sum(values) / len(values) if values else None
+
+    expected = {}
+    for (channel, day), values in days.items():
+        window = [
+            v
+            for (c, d), vs in days.items()
+            if c == channel and 0 <= (day - d).days < 7
+            for v in vs
+        ]
+        expected[(channel, day)] = (len(values), mean(values), mean(window))
+
+    df = spark.createDataFrame(DAILY_ROWS, DAILY_SCHEMA).repartition(3)
+    got = {
+        (r["channel"], r["day"]): (r["messages"], r["avg_sentiment"], r["avg_sentiment_7d"])
+        for r in profiles.daily_channel_sentiment(df).collect()
+    }
+    assert got.keys() == expected.keys()
+    for key, (n, avg, avg7) in expected.items():
+        assert got[key][0] == n
+        for g, e in zip(got[key][1:], (avg, avg7)):
+            if e is None:
+                assert g is None
+            else:
+                assert g == pytest.approx(e)
