@@ -35,6 +35,14 @@ SKETCH_CELLS = 1 << 27
 SKETCH_ROWS = 2
 _BLOCK = 1 << 22  # cells merged together
 _NO_ID = -(1 << 63)
+_KEPT = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
+
+
+def _share(doc_id, n: int):
+    """Deals documents into n shares; for numbers in numpy and columns alike."""
+    if isinstance(doc_id, np.ndarray):
+        return doc_id % 1_000_003 % n
+    return F.pmod(F.pmod(doc_id, F.lit(1_000_003)), F.lit(n))
 
 
 def _anchors(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,7 +112,7 @@ def _maybe_repeated(bits: np.ndarray, prints: np.ndarray, cells: int) -> np.ndar
 
 
 def later_windows(docs: DataFrame, size: int, cells: int = SKETCH_CELLS) -> DataFrame:
-    """doc_id and starts (packed word positions) of windows that have an earlier equal window."""
+    """Document and first word of all windows that have an earlier equal window, packed by share of the documents."""
     spark = docs.sparkSession
     sketch = spark.sparkContext.broadcast(repeated_anchors(docs, size, cells))
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -152,16 +160,16 @@ def later_windows(docs: DataFrame, size: int, cells: int = SKETCH_CELLS) -> Data
             group = np.flatnonzero(head)[np.cumsum(head) - 1]  # where each one's group begins
             later = (doc != doc[group]) | (start != start[group])
             doc, start = doc[later], start[later]
-            order = np.lexsort((start, doc))
-            doc, start = doc[order], start[order].astype(np.int64)
-            edges = np.r_[np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]), len(doc)] if len(doc) else np.zeros(1, dtype=np.int64)
-            for a in range(0, len(edges) - 1, 10_000):
-                some = edges[a : a + 10_001]
-                lists = pa.ListArray.from_arrays(pa.array(some - some[0], pa.int32()), pa.array(start[some[0] : some[-1]], pa.int32()))
-                yield pa.record_batch({"doc_id": pa.array(doc[some[:-1]]), "starts": lists})
+            share = _share(doc, n_buckets)
+            order = np.lexsort((start, doc, share))
+            doc, start = doc[order], start[order]
+            edges = np.searchsorted(share[order], np.arange(n_buckets + 1))
+            for k in np.flatnonzero(np.diff(edges)):
+                at = slice(edges[k], edges[k + 1])
+                yield pa.record_batch({"share": pa.array([k]), "doc": pa.array([packed.pack(doc[at])], pa.binary()), "start": pa.array([packed.pack(start[at].astype(np.int64))], pa.binary())})
 
     sent = docs.select("doc_id", "text").mapInArrow(candidates, "bucket long, one binary, two binary, doc binary, start binary")
-    return sent.repartition(n_buckets, "bucket").mapInArrow(mark, "doc_id long, starts array<int>")
+    return sent.repartition(n_buckets, "bucket").mapInArrow(mark, "share long, doc binary, start binary")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 20, cells: int = SKETCH_CELLS) -> DataFrame:
@@ -170,31 +178,39 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, cells: int = SKETC
     See the module for what counts as repeated.  Columns other than doc_id and text are ignored.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col("text"))
-    marks = later_windows(docs, size, cells).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.slices(batch):
-                found = words.split(part.column("text"))
-                marked = part.column("starts")
-                counts = marked.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                starts = marked.flatten().to_numpy(zero_copy_only=False) + np.repeat(found.first[:-1], counts)
-                change = np.zeros(len(found.starts) + size + 1, dtype=np.int32)
-                # Rows that share a doc_id with a longer text may be offered starts beyond their own words.
-                starts = starts[starts + size <= np.repeat(found.first[1:], counts)]
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + size, -1)
-                keep = np.cumsum(change)[: len(found.starts)] == 0
-                kept_before = np.concatenate([[0], np.cumsum(keep)])[found.first]
-                yield pa.record_batch({
-                    "doc_id": part.column("doc_id"), "text": _joined(found, keep),
-                    "n_words": pa.array(found.counts, pa.int64()), "n_removed": pa.array(found.counts - np.diff(kept_before), pa.int64()),
-                })
-
-    out = docs.join(marks, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    marks = later_windows(docs, size, cells)
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        doc, start = (np.concatenate([np.zeros(0, np.int64), *(packed.unpack(x, np.int64) for x in marks.column(k).to_pylist())]) for k in ("doc", "start"))
+        order = np.argsort(doc, kind="stable")
+        doc, start = doc[order], start[order]
+        parts = [_without(part, doc, start, size) for batch in texts.to_batches() for part in words.slices(batch)]
+        return pa.Table.from_batches(parts, _KEPT)
+
+    shares = docs.withColumn("share", _share(F.col("doc_id"), n)).groupBy("share")
+    out = shares.cogroup(marks.groupBy("share")).applyInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
+def _without(part: pa.RecordBatch, doc: np.ndarray, start: np.ndarray, size: int) -> pa.RecordBatch:
+    """Texts without the words that the marked windows (doc sorted) cover."""
+    found = words.split(part.column("text"))
+    ids = part.column("doc_id").to_numpy()
+    low, high = np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right")
+    reach = high - low
+    begins = np.repeat(found.first[:-1], reach) + start[np.arange(reach.sum()) - np.repeat(np.cumsum(reach) - reach, reach) + np.repeat(low, reach)]
+    # Rows that share a doc_id with a longer text may be offered windows beyond their own words.
+    begins = begins[begins + size <= np.repeat(found.first[1:], reach)]
+    change = np.zeros(len(found.starts) + 1, dtype=np.int64)
+    np.add.at(change, begins, 1)
+    np.add.at(change, begins + size, -1)
+    keep = np.cumsum(change)[:-1] == 0
+    kept_before = np.concatenate([[0], np.cumsum(keep)])[found.first]
+    removed = found.counts - np.diff(kept_before)
+    return pa.record_batch([part.column("doc_id"), _joined(found, keep), pa.array(found.counts, pa.int64()), pa.array(removed, pa.int64())], schema=_KEPT)
+
+
 def _joined(found: words.Words, keep: np.ndarray) -> pa.Array:
     """The kept words of each text, joined by one space."""
     starts, ends = found.starts[keep], found.ends[keep]
