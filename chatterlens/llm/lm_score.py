@@ -24,13 +24,7 @@ BACKOFF = 0.4
 SCHEMA = "doc_id long, n_words long, log_score double, mean_log_score double, unseen_words long"
 #: The run of no words, found once at each word: its count is the number of words.
 _EMPTY = np.uint64(0)
-
-
-def _runs(texts: pa.Array, order: int) -> tuple[words.Words, list[tuple[np.ndarray, np.ndarray]]]:
-    """Words, and for each length the fingerprints and starts of all runs."""
-    found = words.split(texts)
-    hashes = found.hashes()
-    return found, [words.windows(hashes, found.first, size) for size in range(1, order + 1)]
+_ASKED = pa.schema([("slice", pa.int64()), ("size", pa.int32()), ("bucket", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
 
 
 def _one(column: pa.ChunkedArray) -> pa.Array:
@@ -49,41 +43,45 @@ def backoff_scores(docs: DataFrame, order: int = 3, slices: int | None = None) -
     sliced = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).alias("slice"))
 
     def ask(table: pa.Table) -> pa.Table:
-        found, runs = _runs(_one(table.column("text")), order)
-        grams, counts = np.unique(np.concatenate([r for r, _ in runs]), return_counts=True)
-        grams, counts = np.r_[_EMPTY, grams], np.r_[len(found.starts), counts]
-        edges = packed.cuts(grams, n)
-        full = np.flatnonzero(np.diff(edges))
-        return pa.table({
-            "bucket": pa.array(full), "slice": pa.array([table.column("slice")[0].as_py()] * len(full), pa.int64()),
-            "grams": pa.array([packed.pack_sorted(grams[edges[b] : edges[b + 1]]) for b in full], pa.binary()),
-            "counts": pa.array([packed.pack(counts[edges[b] : edges[b + 1]]) for b in full], pa.binary()),
-        })
+        found = words.split(_one(table.column("text")))
+        hashes, asked = found.hashes(), []
+        for size in range(1, order + 1):  # one length at a time keeps the work arrays small
+            grams, counts = np.unique(words.windows(hashes, found.first, size)[0], return_counts=True)
+            if size == 1:
+                grams, counts = np.r_[_EMPTY, grams], np.r_[len(hashes), counts]
+            edges = packed.cuts(grams, n)
+            for b in np.flatnonzero(np.diff(edges)):
+                at = slice(edges[b], edges[b + 1])
+                asked.append((table.column("slice")[0].as_py(), size, b, packed.pack_sorted(grams[at]), packed.pack(counts[at])))
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*asked, strict=True), _ASKED.types, strict=True)], schema=_ASKED)
 
     def answer(table: pa.Table) -> pa.Table:
         grams = [packed.unpack_sorted(x) for x in table.column("grams").to_pylist()]
-        counts = [packed.unpack(x, np.int64) for x in table.column("counts").to_pylist()]
-        _, which = np.unique(np.concatenate(grams), return_inverse=True)
-        totals = np.bincount(which, np.concatenate(counts)).astype(np.int64)[which]
         ends = np.cumsum([len(x) for x in grams])
+        _, which = np.unique(np.concatenate(grams), return_inverse=True)
+        counts = np.concatenate([packed.unpack(x, np.int64) for x in table.column("counts").to_pylist()])
+        totals = np.bincount(which, counts).astype(np.int64)[which]
         answers = [packed.pack(x) for x in np.split(totals, ends[:-1])]
-        return pa.table({"slice": table.column("slice"), "bucket": table.column("bucket"), "totals": pa.array(answers, pa.binary())})
+        return table.select(["slice", "size", "bucket"]).append_column("totals", pa.array(answers, pa.binary()))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket").column("totals").to_pylist()
-        totals = np.concatenate([packed.unpack(x, np.int64) for x in answers])
-        found, runs = _runs(_one(texts.column("text")), order)
-        doc, n_words = found.doc(), found.counts
-        sizes = np.cumsum([0, *(len(r) for r, _ in runs)])
-        _, which = np.unique(np.concatenate([r for r, _ in runs]), return_inverse=True)
+        found = words.split(_one(texts.column("text")))
+        hashes, doc, n_words = found.hashes(), found.doc(), found.counts
+        answers = answers.sort_by([("size", "ascending"), ("bucket", "ascending")])
+        sizes = answers.column("size").to_numpy()
         elsewhere = []  # by length: for each word, how often the run that starts there occurs in other documents
-        for k, (_, at) in enumerate(runs):
-            own = which[sizes[k] : sizes[k + 1]]
-            _, pair, times = np.unique(doc[at] * len(totals) + own, return_inverse=True, return_counts=True)
+        for size in range(1, order + 1):
+            runs, at = words.windows(hashes, found.first, size)
+            _, which = np.unique(runs, return_inverse=True)
+            replies = answers.column("totals").take(np.flatnonzero(sizes == size)).to_pylist()
+            totals = np.concatenate([np.zeros(0, np.int64), *(packed.unpack(x, np.int64) for x in replies)])
+            if size == 1:
+                n_all, totals = totals[0], totals[1:]
+            _, pair, times = np.unique(doc[at] * (len(totals) + 1) + which, return_inverse=True, return_counts=True)
             counts = np.zeros(len(doc) + 1, dtype=np.int64)
-            counts[at] = totals[1:][own] - times[pair]
+            counts[at] = totals[which] - times[pair]
             elsewhere.append(counts)
-        rest = (totals[0] - n_words)[doc]
+        rest = (n_all - n_words)[doc]
         place = np.arange(len(doc))
         logs = order * np.log(BACKOFF) - np.log(rest + 1.0)
         for k, counts in enumerate(elsewhere):
@@ -100,6 +98,6 @@ def backoff_scores(docs: DataFrame, order: int = 3, slices: int | None = None) -
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table([_one(texts.column("doc_id")), pa.array(n_words, pa.int64()), pa.array(sums), mean, pa.array(unseen, pa.int64())], names=[x.split()[0] for x in SCHEMA.split(", ")])
 
-    asked = sliced.groupBy("slice").applyInArrow(ask, "bucket long, slice long, grams binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "slice long, bucket long, totals binary")
+    asked = sliced.groupBy("slice").applyInArrow(ask, "slice long, size int, bucket long, grams binary, counts binary")
+    answers = asked.groupBy("size", "bucket").applyInArrow(answer, "slice long, size int, bucket long, totals binary")
     return sliced.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, SCHEMA)

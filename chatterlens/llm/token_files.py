@@ -24,6 +24,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -64,41 +65,72 @@ class PieceEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Each character of such a token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.lengths[list(vocabulary.values())] = [len(x) for x in vocabulary]
         self._begin()
 
     def _begin(self) -> None:
-        self.known: dict[int, int] = {}  # piece to its place in the lists below
-        self.ids = [np.zeros(0, dtype=np.uint32)]
+        self.known = np.zeros(0, dtype=np.uint64)  # pieces, sorted
+        self.begins = np.zeros(0, dtype=np.int64)  # and where their ids lie
+        self.sizes = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def _learn(self, prints: np.ndarray, pieces: list[bytes]) -> None:
+        """Encode pieces that begin with white space and end with a sure character, all in one text."""
+        found = [np.zeros(0, dtype=np.uint32)]
+        for a in range(0, len(pieces), 10_000):
+            text = b"".join(pieces[a : a + 10_000]).decode()
+            found.append(np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32))
+        ids = np.concatenate(found)
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(x) for x in pieces])) + 1
+        begins = np.r_[0, ends[:-1]]
+        known = np.r_[self.known, prints]
+        order = np.argsort(known, kind="stable")
+        self.known, self.sizes = known[order], np.r_[self.sizes, ends - begins][order]
+        self.begins, self.ids = np.r_[self.begins, begins + len(self.ids)][order], np.r_[self.ids, ids]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each; null is empty."""
         data, offsets = words.buffers(texts)
         if len(self.known) > _REMEMBERED:
             self._begin()
-        starts = _piece_starts(data, offsets)
+        starts, usual = _pieces(data, offsets)
         if not len(starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(texts), dtype=np.int64)
         ends = np.r_[starts[1:], len(data)]
-        prints = words.Words(data, starts, ends, starts).hashes()
-        kinds, at, which = np.unique(prints, return_index=True, return_inverse=True)
-        new = [k for k, x in enumerate(kinds.tolist()) if x not in self.known]
         raw = data.tobytes()
-        pieces = [raw[starts[at[k]] : ends[at[k]]].decode() for k in new]
-        for k, encoding in zip(new, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            self.known[int(kinds[k])] = len(self.ids)
-            self.ids.append(np.array(encoding.ids, dtype=np.uint32))
-        own = [self.ids[self.known[x]] for x in kinds.tolist()]
-        sizes = np.array([len(x) for x in own], dtype=np.int64)
-        begins, flat = np.cumsum(sizes) - sizes, np.concatenate(own)
-        reach = sizes[which]
-        before = np.r_[0, np.cumsum(reach)]
-        out = flat[np.arange(before[-1]) - np.repeat(before[:-1], reach) + np.repeat(begins[which], reach)]
+        prints = words.Words(data, starts, ends, starts).hashes()
+        kinds, at, which = np.unique(prints[usual], return_index=True, return_inverse=True)
+        at = np.flatnonzero(usual)[at]
+        new = ~np.isin(kinds, self.known, assume_unique=True)
+        if new.any():
+            self._learn(kinds[new], [raw[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)])
+        place = np.searchsorted(self.known, kinds)[which]
+        # Pieces at the edges of texts are encoded by themselves.
+        odd = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(starts[~usual].tolist(), ends[~usual].tolist(), strict=True)], add_special_tokens=False)
+        own = [np.array(e.ids, dtype=np.uint32) for e in odd]
+        sizes, begins = np.empty(len(starts), dtype=np.int64), np.empty(len(starts), dtype=np.int64)
+        sizes[usual], begins[usual] = self.sizes[place], self.begins[place]
+        sizes[~usual] = [len(x) for x in own]
+        begins[~usual] = len(self.ids) + np.cumsum(sizes[~usual]) - sizes[~usual]
+        flat = np.concatenate([self.ids, *own])
+        before = np.r_[0, np.cumsum(sizes)]
+        out = flat[np.arange(before[-1]) + np.repeat(begins - before[:-1], sizes)]
         return out, np.diff(before[np.searchsorted(starts, offsets)])
 
 
-def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Texts begin pieces, and so does ASCII white space after a character that surely is none.
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> PieceEncoder:
+    """A worker's encoder; later tasks go on with the pieces it remembers."""
+    return PieceEncoder(definition)
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of pieces, and which of them have sure edges.
 
+    Texts begin pieces, and so does ASCII white space after a character that surely is none.
     Sure are printable ASCII and two-byte characters from U+00C0 on.  Other characters may be
     white space of their own kind, which takes part in how the text is split.
     """
@@ -107,8 +139,12 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
     begins = np.zeros(len(data), dtype=bool)
     begins[1:] = space[1:] & visible[:-1]
-    begins[offsets[:-1][offsets[:-1] < len(data)]] = True
-    return np.flatnonzero(begins)
+    edges = offsets[:-1][np.diff(offsets) > 0]
+    begins[edges] = True
+    starts = np.flatnonzero(begins)
+    ends = np.r_[starts[1:], len(data)][: len(starts)]
+    usual = space[starts] & visible[ends - 1]
+    return starts, usual
 
 
 def write_file(path: str, docs: Iterable[tuple[int, np.ndarray]], frame_ids: int = FRAME_IDS) -> tuple[int, int]:
@@ -186,12 +222,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, path = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.tokens"
-        encoder, first = PieceEncoder(definition.value), []
+        encode, first = encoder(definition.value).encode, []
 
         def encoded() -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
                 for some in words.slices(batch):
-                    ids, counts = encoder.encode(some.column("text"))
+                    ids, counts = encode(some.column("text"))
                     own = some.column("doc_id").to_pylist()
                     first.extend(own[:1])
                     for doc_id, x in zip(own, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
