@@ -12,20 +12,18 @@ so a line that a third of all documents share is a single row there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, r"[0-9]+", "0"), r"[ \t\r\x0B\f]+", " ")), " ")
-
-
 def _lines(docs: DataFrame, leading: int, min_tokens: int) -> DataFrame:
-    """row, doc_id, line_no, leaf, line_id and tokens of every line; leaf is null for short ones."""
+    """row, doc_id, line_no, leaf, line_id and line (numbers as 0) of every line; leaf is null for short ones."""
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    rows = rows.withColumn("tokens", _tokens(F.col("line")))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
-    return rows.select("row", "doc_id", "line_no", F.when(F.size("tokens") >= min_tokens, leaf).alias("leaf"), F.xxhash64("tokens").alias("line_id"), "tokens")
+    rows = rows.withColumn("line", F.trim(F.regexp_replace("line", r"[0-9]+", "0")))
+    # Tokens end at spaces; counting those is much cheaper than making an array for every line.
+    n_tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    leaf = F.xxhash64(n_tokens, F.substring_index("line", " ", leading))
+    return rows.select("row", "doc_id", "line_no", F.when(n_tokens >= min_tokens, leaf).alias("leaf"), F.xxhash64("line").alias("line_id"), "line")
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 3, leading: int = 3, min_tokens: int = 4, constant: float = 0.7) -> tuple[DataFrame, DataFrame]:
@@ -35,14 +33,14 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, leading: int = 3, min_to
     the share `constant` is constant is its own template, as is the only kind of line in a leaf.
     """
     lines = _lines(docs, leading, min_tokens)
-    places = lines.drop("tokens").checkpoint()
+    places = lines.drop("line").checkpoint()
     in_docs = places.where("leaf IS NOT NULL").groupBy("leaf", "line_id", "row").agg(F.lit(1).alias("_one"))
     kinds = in_docs.groupBy("leaf", "line_id").agg(F.count("*").alias("n_docs"))
     leaves = kinds.groupBy("leaf").agg(F.sum("n_docs").alias("leaf_docs"), F.count("*").alias("kinds")).where(F.col("leaf_docs") >= min_docs)
     kinds = kinds.join(leaves, "leaf").select("leaf", "line_id", "n_docs", "kinds")
 
-    texts = lines.where("leaf IS NOT NULL").select("line_id", "tokens").join(kinds, "line_id")
-    texts = texts.groupBy("leaf", "line_id", "n_docs", "kinds").agg(F.first("tokens").alias("tokens")).checkpoint()
+    texts = lines.where("leaf IS NOT NULL").groupBy("line_id").agg(F.first("line").alias("line"))
+    texts = texts.join(kinds, "line_id").withColumn("tokens", F.split("line", " ")).drop("line").checkpoint()
     # Only leaves with several kinds of line have fields to find.
     tokens = texts.where("kinds > 1").select("leaf", "line_id", "n_docs", F.posexplode("tokens").alias("place", "token"))
     common = tokens.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("_docs")).where(F.col("_docs") >= min_docs)
