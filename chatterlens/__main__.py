@@ -21,7 +21,9 @@ from pyspark.sql import SparkSession
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chatterlens", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=["report", "distributions", "export", "ingest", "compact"])
-    parser.add_argument("--tables", required=True, help="folder holding the archive tables (Parquet)")
+    parser.add_argument("--tables", help="folder holding the archive tables (Parquet)")
+    for name, what in (("logs", "text log files"), ("metadata", "channel statistics CSV"), ("emotes", "emote-list CSV")):
+        parser.add_argument(f"--{name}", help=f"{what}, for report, distributions and export without --tables")
     parser.add_argument("--out", required=True, help="output folder for the job's tables")
     parser.add_argument("--model", help="ONNX sentiment classifier (scores messages instead of the baseline)")
     parser.add_argument("--tokenizer", help="tokenizer.json of the classifier")
@@ -40,7 +42,12 @@ def main(argv: list[str] | None = None) -> None:
         if not args.tokenizer:
             raise SystemExit("--model needs --tokenizer")
         model = scoring.OnnxSentimentClassifier(args.model, args.tokenizer)
-    inputs = reports.ReportInputs.from_folder(args.tables)
+    if args.tables:
+        inputs = reports.ReportInputs.from_folder(args.tables)
+    elif args.logs and args.metadata and args.emotes and args.job not in ("ingest", "compact"):
+        inputs = reports.ReportInputs(args.logs, args.emotes, args.metadata)
+    else:
+        raise SystemExit("name the inputs with --tables, or with --logs, --metadata and --emotes")
     if args.job == "report":
         reports.run_sentiment_report(spark, inputs, args.out, model=model).show(truncate=False)
     elif args.job == "distributions":

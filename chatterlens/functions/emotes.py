@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A list as Python writes it: names in single quotes, or in double quotes when
-# the name itself holds a single quote, separated by ", ".
-_SINGLE_QUOTED = r"'[^']*'"
-_DOUBLE_QUOTED = r"\"[^\"']*'[^\"]*\""
-_NAME = f"(?:{_SINGLE_QUOTED}|{_DOUBLE_QUOTED})"
-WELL_FORMED_LIST = f"^\\[{_NAME}(?:, {_NAME})*\\]$"
+def _names(text: Column) -> Column:
+    """Names read from the list text; a backslash is part of a name."""
+    return F.from_json(F.replace(text, F.lit("\\"), F.lit("\\\\")), "array<string>", {"allowUnquotedControlChars": "true"})
+
+
+def _written(names: Column) -> Column:
+    """The names as a list text: in single quotes, or in double quotes around a single quote."""
+    quote = lambda name: F.when(F.contains(name, F.lit("'")), F.concat(F.lit('"'), name, F.lit('"'))).otherwise(F.concat(F.lit("'"), name, F.lit("'")))
+    return F.concat(F.lit("["), F.array_join(F.transform(names, quote), ", "), F.lit("]"))
 
 
 def is_well_formed_emote_list(text: Column) -> Column:
     """True for a bracketed list of one or more quoted names; false for NULL,
     '[]' and malformed text such as a list cut short."""
-    return F.coalesce(text.rlike(WELL_FORMED_LIST), F.lit(False))
+    return parse_emote_list(text).isNotNull()
 
 
 def parse_emote_list(text: Column) -> Column:
-    """The names of a well-formed list in order, duplicates kept; NULL otherwise.
-    Commas and other punctuation inside quotes belong to the name."""
-    return F.when(is_well_formed_emote_list(text), F.from_json(text, "array<string>"))
+    """The names of a well-formed list of any length in order, duplicates kept;
+    NULL otherwise.  Punctuation and backslashes inside quotes belong to the
+    name.  A list is well formed if its names, written again, give its text."""
+    names = _names(text)
+    return F.when((F.size(names) > 0) & (_written(names) == text), names)
 
 
 def message_tokens(message: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chatterlens.operators import emotes, parse, profiles, ranking, scoring, stats
 from chatterlens.plans.users import SAMPLE_FRACTION, SAMPLE_SEED
 from chatterlens.session import scratch_path
-from chatterlens.sources import results, tables
+from chatterlens.sources import lookups, results, tables, text_logs
 
 MESSAGE_TABLE = (
     "file_name string, line_no bigint, date string, time string, channel string, user string, "
@@ -27,7 +27,8 @@ MESSAGE_TABLE = (
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """Where the archive tables live."""
+    """Where the inputs live: Parquet tables, whose paths end in ``.parquet``, or
+    the source files themselves (text logs, metadata CSV, emote-list CSV)."""
 
     chat_log_lines: str
     emote_lists: str
@@ -42,7 +43,16 @@ class ReportInputs:
         )
 
 
+_SOURCE_READERS = {
+    "chat_log_lines": text_logs.read_chat_logs,
+    "emote_lists": lookups.read_emote_lists_csv,
+    "channel_metadata": lookups.read_channel_metadata_csv,
+}
+
+
 def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
+    if not path.endswith(".parquet"):
+        return _SOURCE_READERS[name](spark, path)
     df = spark.read.schema(tables.SCHEMAS[name]).parquet(path)
     return tables.spread_narrow_scan(df) if name == "chat_log_lines" else df
 

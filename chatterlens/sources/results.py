@@ -31,7 +31,10 @@ def write_csv(df: DataFrame, path: str, header: bool = True, with_index: bool =
     out = flatten_lists(df)
     if with_index:
         out = out.select(F.monotonically_increasing_id().alias(INDEX_COLUMN), *out.columns)
-    out.write.mode("overwrite").option("header", header).csv(path)
+    out.write.mode("overwrite").option("header", header).options(
+        # The writer would trim text at both ends.
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -82,3 +82,9 @@ def test_salted_join_on_real_messages_matches_broadcast(spark, sf001):
         assert plain.exceptAll(salted).isEmpty() and salted.exceptAll(plain).isEmpty()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_long_lists_and_backslashes_parse(spark):
+    names = [f"emote{k}" for k in range(50_000)]
+    long = "[" + ", ".join(f"'{n}'" for n in names) + "]"
+    assert parsed(spark, [long, "['\\o/', 'Pog']"]) == {tuple(names): 50_000, ("\\o/", "Pog"): 2}

@@ -66,8 +66,9 @@ def test_csv_lookups(spark):
     got = {r["channel"]: r["emotelist"] for r in lookups.read_emote_lists_csv(spark, os.path.join(folder, "lists.csv")).collect()}
     assert got == {"alpha": "['Kappa', 'Sadge']", "beta": "['a;b', 'c']", "gamma": "[]"}
     meta = lookups.read_channel_metadata_csv(spark, os.path.join(folder, "meta.csv"))
-    assert meta.columns == ["Channel", "Average viewers", "watchtime"]
-    assert dict(meta.dtypes)["Average viewers"] == "string"
+    assert [(r.channel, r.average_viewers, r.watch_time_minutes, r.followers) for r in meta.collect()] == [
+        ("Alpha", "1000", "9000", None), ("BETA", "n/a", "2000", None)]
+    assert set(dict(meta.select("average_viewers", "followers").dtypes).values()) == {"string"}
 
 
 def test_results_round_trip_csv_and_json(spark):
