@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions import matched_emotes, parse_emote_list
+from chatterlens.functions.emotes import message_tokens
 from chatterlens.operators.joins import lookup_join
 
 
@@ -79,3 +80,19 @@ def emote_usage_by_channel(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("channel", "emote").agg(
         F.avg("sentiment").alias("avg_sentiment"), F.count(F.lit(1)).alias("n_messages")
     )
+
+
+def unlisted_emote_use(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
+    """Per channel and emote that some list names but none of the channel's own:
+    messages with that token and their mean sentiment.
+
+    Words are counted per channel before they meet the emote names, so a word
+    that everybody uses is one row per channel in the join."""
+    named = emote_lists.select("channel", F.explode("emotes").alias("emote")).where("emote <> ''").distinct()
+    words = (
+        messages.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
+        .select("channel", F.explode(F.array_distinct(message_tokens(F.col("message")))).alias("emote"), "sentiment")
+        .groupBy("channel", "emote")
+        .agg(F.count(F.lit(1)).alias("n_messages"), F.avg("sentiment").alias("avg_sentiment"))
+    )
+    return words.join(named.select("emote").distinct(), "emote", "left_semi").join(named, ["channel", "emote"], "left_anti")

@@ -212,3 +212,37 @@ def approx_quartiles(df: DataFrame, value: str, accuracy: int = 10000) -> DataFr
         F.col("q")[2].cast("bigint").alias("q3"),
     )
 
+
+
+def standardised_slopes(df: DataFrame, target: str, factors: tuple[str, str, str]) -> DataFrame:
+    """``factor, coefficient, r2, n``: the least-squares fit of ``target`` on three
+    factors together, all four standardised, over rows where none is NULL.
+
+    The slopes follow from the six correlations of one aggregate row.  They and
+    ``r2`` are NULL if a column is constant or the factors depend on each other."""
+    names = [target, *factors]
+    points = df.select(*(F.col(c).cast("double").alias(f"v{k}") for k, c in enumerate(names))).dropna()
+    pairs = [(i, j) for i in range(4) for j in range(i + 1, 4)]
+    varied = F.lit(True)
+    for k in range(4):
+        varied &= (F.min(f"v{k}") < F.max(f"v{k}")) & (F.stddev_pop(f"v{k}") > 0)
+    moments = points.agg(
+        F.count(F.lit(1)).alias("n"), varied.alias("varied"), *(F.stddev_pop(f"v{k}").alias(f"s{k}") for k in range(4)),
+        *(F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}{j}") for i, j in pairs),
+    )
+    correlations = (F.when(F.col("varied"), F.col(f"c{i}{j}") / (F.col(f"s{i}") * F.col(f"s{j}"))).alias(f"r{i}{j}") for i, j in pairs)
+    moments = moments.select("n", "varied", *correlations)
+    y1, y2, y3, a, b, c = (F.col(f"r{i}{j}") for i, j in pairs)
+    det = 1 + 2 * a * b * c - a * a - b * b - c * c
+    slopes = [
+        y1 * (1 - c * c) + y2 * (b * c - a) + y3 * (a * c - b),
+        y1 * (b * c - a) + y2 * (1 - b * b) + y3 * (a * b - c),
+        y1 * (a * c - b) + y2 * (a * b - c) + y3 * (1 - a * a),
+    ]
+    unique = F.col("varied") & (F.col("n") >= 4) & (det > 1e-12)
+    explained = (slopes[0] * y1 + slopes[1] * y2 + slopes[2] * y3) / det
+    rows = F.array(*(
+        F.struct(F.lit(f).alias("factor"), F.when(unique, s / det).alias("coefficient")) for f, s in zip(factors, slopes, strict=True)
+    ))
+    fitted = moments.select(F.explode(rows).alias("row"), F.when(unique, explained).alias("r2"), "n")
+    return fitted.select("row.factor", "row.coefficient", "r2", "n")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.operators import profiles, ranking, stats
+from chatterlens.operators import parse, profiles, ranking, sessions, stats
 from chatterlens.plans import inputs
+from chatterlens.sources import tables
 
 
 def channel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +78,16 @@ def channel_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: how much of its chat is repeated text, and its mood."""
     return profiles.repeated_text_share(inputs.messages(spark, tables_dir))
+
+
+def chat_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's live sessions: how long, how busy and how positive."""
+    classified = parse.validate_chat_lines(tables.chat_log_lines(spark, tables_dir))
+    return sessions.chat_sessions(parse.valid_messages(classified))
+
+
+def channel_mood_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How audience size, watch time and emote count each relate to a channel's
+    mood when the other two are held equal."""
+    profile = channel_audience_profile(spark, tables_dir)
+    return stats.standardised_slopes(profile, "avg_sentiment", ("average_viewers", "watch_time", "length"))

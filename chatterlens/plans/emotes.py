@@ -50,3 +50,8 @@ def rank_emotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def emote_sentiment_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emotes per bin of mean sentiment: 50 bins on [-0.2, 0.2]."""
     return stats.histogram(emote_sentiment(spark, tables_dir), "avg_sentiment")
+
+
+def unlisted_emote_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emotes that a channel's chat uses though its own list lacks them."""
+    return emotes.unlisted_emote_use(inputs.messages(spark, tables_dir), inputs.emote_lists(spark, tables_dir))

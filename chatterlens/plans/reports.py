@@ -75,10 +75,11 @@ def score_and_store(spark: SparkSession, inputs: ReportInputs, out_dir: str, fir
 
 
 def run_sentiment_report(spark: SparkSession, inputs: ReportInputs, out_dir: str, top: int = 10,
-                         top_users: int = 20, model=None) -> DataFrame:
+                         top_users: int = 20, model=None, watchtime: bool = False) -> DataFrame:
     """Write the channel, user and emote tables and their five top lists under
     ``out_dir``; return the four correlations (uniqueness, activity, viewers,
-    emote count with metadata) as ``statistic, corr, n``."""
+    emote count with metadata) as ``statistic, corr, n``, and that of watch
+    time if ``watchtime`` is set."""
     msgs = score_and_store(spark, inputs, out_dir, model=model)
     lists = emotes.parse_emote_lists(_read(spark, inputs.emote_lists, "emote_lists"))
     meta = profiles.normalize_metadata(_read(spark, inputs.channel_metadata, "channel_metadata"))
@@ -105,6 +106,8 @@ def run_sentiment_report(spark: SparkSession, inputs: ReportInputs, out_dir: str
         ("viewers", stats.pearson(with_meta, "average_viewers", "avg_sentiment")),
         ("emote_count", stats.pearson(audience, "length", "avg_sentiment")),
     ]
+    if watchtime:
+        parts.append(("watchtime", stats.pearson(with_meta, "watch_time", "avg_sentiment")))
     out = None
     for label, df in parts:
         row = df.select(F.lit(label).alias("statistic"), "corr", "n")
@@ -210,3 +213,38 @@ def reload_tables(spark: SparkSession, inputs: ReportInputs, out_dir: str) -> Da
 
 def reload_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reload_tables(spark, ReportInputs.from_folder(tables_dir), scratch_path(spark, "reload"))
+
+
+def share_tables(spark: SparkSession, inputs: ReportInputs, out_dir: str) -> DataFrame:
+    """Write ``messages`` (channel, text, score) and ``users`` (profiles) without
+    user digests, dates, times, file names and line numbers; return the messages.
+
+    ``out_dir`` holds nothing else, so the whole folder can be passed on.  Names
+    that people write inside their messages stay."""
+    msgs = parse.parse_chat_lines(_read(spark, inputs.chat_log_lines, "chat_log_lines"))
+    profiled = parse.drop_identifiers(profiles.user_stats(msgs))
+    profiled.write.mode("overwrite").parquet(f"{out_dir}/users")
+    shared = parse.drop_identifiers(msgs, (*parse.IDENTIFIER_COLUMNS, "file_name", "line_no"))
+    return _save(shared, f"{out_dir}/messages")
+
+
+def share_deidentified_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return share_tables(spark, ReportInputs.from_folder(tables_dir), scratch_path(spark, "shared"))
+
+
+def convert_saved_results(spark: SparkSession, saved_dir: str, out_dir: str) -> DataFrame:
+    """Turn the JSON Lines results ``emotes``, ``channels`` and ``users`` of
+    ``saved_dir`` into CSV folders for charting: emotes and channels ranked from
+    most to least positive, users without their digest.
+
+    Returns ``table_name, rank, name, avg_sentiment`` of emotes and channels.  The
+    mean may be saved as ``avg_sentiment`` or ``avg(sentiment)``."""
+    users = results.read_results_json(spark, f"{saved_dir}/users", results.USER_RESULTS)
+    results.write_csv(parse.drop_identifiers(users), f"{out_dir}/users")
+    out = None
+    for name, key, schema in (("emotes", "emote", results.EMOTE_RESULTS), ("channels", "channel", results.CHANNEL_RESULTS)):
+        ranked = ranking.rank_by_sentiment(results.read_results_json(spark, f"{saved_dir}/{name}", schema), key)
+        results.write_csv(ranked, f"{out_dir}/{name}")
+        rows = ranked.select(F.lit(name).alias("table_name"), "rank", F.col(key).alias("name"), "avg_sentiment")
+        out = rows if out is None else out.unionByName(rows)
+    return out

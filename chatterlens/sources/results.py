@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 INDEX_COLUMN = "index"
+_UNNAMED_MEAN = "avg(sentiment)"
 
 CHANNEL_RESULTS = "channel string, avg_sentiment double, total_chatters bigint, total_messages bigint"
 USER_RESULTS = (
@@ -74,4 +75,9 @@ def read_results_csv(
 
 
 def read_results_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    """Read JSON Lines results with declared types.  A mean saved under the name
+    that Spark gives an unnamed one, ``avg(sentiment)``, is ``avg_sentiment``."""
+    df = spark.read.schema(f"{schema}, `{_UNNAMED_MEAN}` double").option("mode", "FAILFAST").json(path)
+    if "avg_sentiment" in df.columns:
+        df = df.withColumn("avg_sentiment", F.coalesce("avg_sentiment", F.col(f"`{_UNNAMED_MEAN}`")))
+    return df.drop(_UNNAMED_MEAN)
