@@ -82,6 +82,30 @@ def emote_usage_by_channel(pairs: DataFrame) -> DataFrame:
     )
 
 
+def count_emote_use(messages: DataFrame, emote_lists: DataFrame, by: list[str]) -> DataFrame:
+    """``avg_sentiment, n_messages`` of emotes by ``channel`` and ``emote``, or ``emote`` alone.
+
+    The same figures as from ``emote_pairs``, without looking at each message's whole list:
+    the distinct words of messages are counted per channel first, then joined with the names
+    on the channel's lists.  The cost of a message depends on its words, not on the list."""
+    names = (
+        emote_lists.select("channel", F.explode(F.array_distinct("emotes")).alias("emote"))
+        .groupBy("channel", "emote")
+        .agg(F.count(F.lit(1)).alias("_lists"))
+    )
+    used = (
+        messages.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
+        .select("channel", F.explode(F.array_distinct(message_tokens(F.col("message")))).alias("emote"), "sentiment")
+        .groupBy("channel", "emote")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count("sentiment").alias("_scored"), F.sum("sentiment").alias("_sum"))
+    )
+    total = F.sum(F.col("_sum") * F.col("_lists"))
+    return used.join(names, ["channel", "emote"]).groupBy(*by).agg(
+        F.try_divide(total, F.sum(F.col("_scored") * F.col("_lists"))).alias("avg_sentiment"),
+        F.sum(F.col("_n") * F.col("_lists")).alias("n_messages"),
+    )
+
+
 def unlisted_emote_use(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
     """Per channel and emote that some list names but none of the channel's own:
     messages with that token and their mean sentiment.

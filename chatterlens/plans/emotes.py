@@ -32,7 +32,7 @@ def emote_sentiment_first_word(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def emote_usage_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return emotes.emote_usage_by_channel(inputs.emote_pairs(spark, tables_dir))
+    return emotes.count_emote_use(inputs.messages(spark, tables_dir), inputs.emote_lists(spark, tables_dir), ["channel", "emote"])
 
 
 def most_positive_emotes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -33,4 +33,4 @@ def user_stats(spark: SparkSession, tables_dir: str, first_word_only: bool = Fal
 
 
 def emote_sentiment(spark: SparkSession, tables_dir: str, first_word_only: bool = False) -> DataFrame:
-    return emotes.emote_sentiment(emote_pairs(spark, tables_dir, first_word_only))
+    return emotes.count_emote_use(messages(spark, tables_dir, first_word_only), emote_lists(spark, tables_dir), ["emote"])

@@ -36,14 +36,11 @@ def classify_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_ingest(classified: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write valid rows to ``messages`` and invalid lines to ``quarantine``
-    under ``out_dir`` from one cached classification pass."""
+    under ``out_dir``.  Each reads the lines for itself: classifying is cheaper
+    than holding a whole archive on the executors."""
     messages_path, quarantine_path = f"{out_dir}/messages", f"{out_dir}/quarantine"
-    staged = classified.persist()
-    try:
-        parse.valid_messages(staged).write.mode("errorifexists").parquet(messages_path)
-        parse.quarantined_lines(staged).write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        staged.unpersist()
+    parse.valid_messages(classified).write.mode("errorifexists").parquet(messages_path)
+    parse.quarantined_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
     return messages_path, quarantine_path
 
 

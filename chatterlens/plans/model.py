@@ -46,7 +46,7 @@ def emote_meaning_report(spark: SparkSession, tables_dir: str, model, out_dir: s
     """Mean model sentiment of the messages using each emote beside the model's
     score of the name alone; writes the table and both top-ten lists."""
     msgs = score_messages_with_model(spark, tables_dir, model, f"{out_dir}/messages")
-    table = emotes.emote_sentiment(emotes.emote_pairs(msgs, inputs.emote_lists(spark, tables_dir)))
+    table = emotes.count_emote_use(msgs, inputs.emote_lists(spark, tables_dir), ["emote"])
     named = scoring.score_texts(table, "emote", model).select(
         "emote", "avg_sentiment", "n_messages", F.col("sentiment").alias("actual_sent")
     )

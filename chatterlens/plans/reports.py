@@ -86,7 +86,7 @@ def run_sentiment_report(spark: SparkSession, inputs: ReportInputs, out_dir: str
 
     channels = _save(profiles.channel_stats(msgs), f"{out_dir}/channels")
     users = _save(profiles.user_stats(msgs), f"{out_dir}/users")
-    emote_table = _save(emotes.emote_sentiment(emotes.emote_pairs(msgs, lists)), f"{out_dir}/emotes")
+    emote_table = _save(emotes.count_emote_use(msgs, lists, ["emote"]), f"{out_dir}/emotes")
 
     tops = {
         "most_positive_channels": ranking.top_k(channels, ranking.sentiment_order("channel", True), top),
@@ -126,7 +126,7 @@ def run_distribution_report(spark: SparkSession, inputs: ReportInputs, out_dir:
     ``subject, bin, lo, hi, count`` (emote bins first, then channel bins)."""
     msgs = score_and_store(spark, inputs, out_dir, model=model)
     lists = emotes.parse_emote_lists(_read(spark, inputs.emote_lists, "emote_lists"))
-    emote_table = emotes.emote_sentiment(emotes.emote_pairs(msgs, lists))
+    emote_table = emotes.count_emote_use(msgs, lists, ["emote"])
     channels = profiles.channel_stats(msgs)
     users = _save(profiles.user_stats(msgs), f"{out_dir}/users")
     sample = _save(stats.sample_by_hash(users, "user", SAMPLE_FRACTION, SAMPLE_SEED), f"{out_dir}/user_sample")
@@ -195,7 +195,7 @@ def reload_tables(spark: SparkSession, inputs: ReportInputs, out_dir: str) -> Da
     sources = {
         "channels": (_save(profiles.channel_stats(msgs), f"{out_dir}/_work/channels"), results.CHANNEL_RESULTS),
         "users": (_save(profiles.user_stats(msgs), f"{out_dir}/_work/users"), results.USER_RESULTS),
-        "emotes": (_save(emotes.emote_sentiment(emotes.emote_pairs(msgs, lists)), f"{out_dir}/_work/emotes"),
+        "emotes": (_save(emotes.count_emote_use(msgs, lists, ["emote"]), f"{out_dir}/_work/emotes"),
                    results.EMOTE_RESULTS),
     }
     rows = []

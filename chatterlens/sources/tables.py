@@ -14,6 +14,9 @@ CHANNEL_METADATA = (
 )
 EMOTE_LISTS = "channel string, emotelist string, fetched_at timestamp_ntz"
 
+#: Scans of fewer splits than this are spread over all cores.
+NARROW_SPLITS = 8
+
 SCHEMAS = {
     "chat_log_lines": CHAT_LOG_LINES,
     "log_file_arrivals": LOG_FILE_ARRIVALS,
@@ -33,12 +36,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer splits than the cluster has cores
-    (a few large files, or one Parquet row group), so parsing is not left to a
-    handful of tasks.  A scan of a real archive has far more splits than cores
-    and passes through untouched, without a shuffle."""
+    """Rebalance a scan of a few splits (one Parquet row group, say), so parsing
+    is not left to a handful of tasks.  Only scans of fewer than NARROW_SPLITS
+    are shuffled, about a gigabyte, however many cores the cluster has."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, NARROW_SPLITS):
         return df
     return df.repartition(cores)
 

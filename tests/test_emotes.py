@@ -52,6 +52,21 @@ def test_two_list_rows_multiply_messages(spark):
     assert sum(r["n_messages"] for r in by_channel) == 6
 
 
+def test_counted_words_give_the_figures_of_matched_messages(spark):
+    msgs = spark.createDataFrame([
+        ("f", 1, "c", "Kappa hi Kappa", 0.25), ("f", 2, "c", "hi", None), ("f", 3, "d", "Kappa  Pog", -0.5),
+        ("f", 4, "d", None, 0.5), ("f", 5, None, "Kappa", 0.5), ("f", 6, "d", "", 0.5), ("f", 7, "e", "Kappa", 0.5)], MSG)
+    lists = emotes.parse_emote_lists(spark.createDataFrame(
+        [("c", "['Kappa']"), ("c", "['Kappa', 'hi', 'hi']"), ("d", "['Pog', 'Kappa', '']")], "channel string, emotelist string"))
+    pairs = emotes.emote_pairs(msgs, lists)
+    for by, expected in ((["emote"], emotes.emote_sentiment(pairs)), (["channel", "emote"], emotes.emote_usage_by_channel(pairs))):
+        got = emotes.count_emote_use(msgs, lists, by)
+        assert got.columns == expected.columns
+        assert sorted(got.collect()) == sorted(expected.collect())
+    none = emotes.count_emote_use(msgs.limit(0), lists, ["emote"])
+    assert none.isEmpty()
+
+
 def test_salted_join_beyond_broadcast_limit_gives_same_rows(spark):
     from chatterlens.operators.joins import lookup_join
 
