@@ -1,10 +1,11 @@
 """Drop lines that many documents share, also when they differ in a few fields.
 
 Lines are parsed like log messages, with a tree of fixed depth: the number of tokens, then the
-leading tokens, lead to a leaf.  Numbers count as equal from the start.  Within a leaf a token
-is constant if enough documents have it at its place; any other is a variable field.  What
-remains is the line's template.  A template that recurs across documents is boilerplate: its
-lines stay in the first document that has it and are dropped from all others.
+leading tokens, lead to a leaf.  Numbers count as equal from the start.  Within a leaf, a line's
+most common tokens at their places are its constants and the rest are variable fields, however
+many documents share a field's value.  What remains is the line's template.  A template that
+recurs across documents is boilerplate: its lines stay in the first document that has it and
+are dropped from all others.
 
 Everything is DataFrame functions.  Equal lines are grouped before their tokens are looked at,
 so a line that a third of all documents share is a single row there.
@@ -26,11 +27,16 @@ def _lines(docs: DataFrame, leading: int, min_tokens: int) -> DataFrame:
     return rows.select("row", "doc_id", "line_no", F.when(n_tokens >= min_tokens, leaf).alias("leaf"), F.xxhash64("line").alias("line_id"), "line")
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 3, leading: int = 3, min_tokens: int = 4, constant: float = 0.7) -> tuple[DataFrame, DataFrame]:
+def recurring_lines(
+    docs: DataFrame, min_docs: int = 3, leading: int = 3, min_tokens: int = 4, constant: float = 0.7, together: float = 0.1,
+) -> tuple[DataFrame, DataFrame]:
     """All lines (row, doc_id, line_no, leaf, line_id), and the recurring ones' template_id and template by line_id.
 
-    template holds the tokens, with null for a variable field.  A line of whose tokens less than
-    the share `constant` is constant is its own template, as is the only kind of line in a leaf.
+    template holds the tokens, with null for a variable field.  A line's constants are the share
+    `constant` of its tokens that most documents of the leaf have at their places, and any as
+    common as the rarest of these.  They must occur together in the share `together` of the
+    documents with that rarest one: common words that meet by chance make no template.  A line
+    without such a template is its own, as is the only kind of line in a leaf.
     """
     lines = _lines(docs, leading, min_tokens)
     places = lines.drop("line").checkpoint()
@@ -45,15 +51,20 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, leading: int = 3, min_to
     tokens = texts.where("kinds > 1").select("leaf", "line_id", "n_docs", F.posexplode("tokens").alias("place", "token"))
     common = tokens.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("_docs")).where(F.col("_docs") >= min_docs)
     marked = tokens.join(common, ["leaf", "place", "token"], "left")
-    entry = F.struct("place", F.when(F.col("_docs").isNotNull(), F.col("token")).alias("known"))
-    general = marked.groupBy("line_id").agg(F.count("_docs").alias("n_known"), F.transform(F.sort_array(F.collect_list(entry)), lambda e: e["known"]).alias("general"))
-    enough = F.col("n_known") >= constant * F.size("tokens")
-    built = texts.join(general, "line_id", "left").withColumn("template", F.when(enough, F.col("general")).otherwise(F.col("tokens")))
+    entry = F.struct("place", "token", F.coalesce("_docs", F.lit(0)).alias("docs"))
+    general = marked.groupBy("leaf", "line_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    by_docs = F.sort_array(F.col("entries.docs"), asc=False)
+    general = general.withColumn("rarest", F.get(by_docs, F.greatest(F.ceil(constant * F.size("entries")), F.lit(1)).cast("int") - 1)).where(F.col("rarest") >= min_docs)
+    general = general.withColumn("general", F.transform("entries", lambda e: F.when(e["docs"] >= F.col("rarest"), e["token"])))
     # Null fields must count, so each token is hashed as a one-element array.
-    built = built.select("line_id", "template", F.xxhash64("leaf", F.transform("template", lambda t: F.coalesce(F.concat(F.lit("="), t), F.lit("*")))).alias("template_id"))
-    found = in_docs.join(built.drop("template"), "line_id").groupBy("template_id", "row").agg(F.lit(1).alias("_one"))
-    recurring = found.groupBy("template_id").agg(F.count("*").alias("template_docs")).where(F.col("template_docs") >= min_docs)
-    return places, built.join(recurring, "template_id")
+    general_id = F.xxhash64("leaf", F.transform("general", lambda t: F.coalesce(F.concat(F.lit("="), t), F.lit("*"))))
+    general = general.select("line_id", "general", "rarest", general_id.alias("general_id")).checkpoint()
+    found = in_docs.join(general.drop("general"), "line_id").groupBy("general_id", "row").agg(F.first("rarest").alias("rarest"))
+    shared = found.groupBy("general_id").agg(F.count("*").alias("_docs"), F.first("rarest").alias("rarest"))
+    shared = shared.where((F.col("_docs") >= min_docs) & (F.col("_docs") >= together * F.col("rarest"))).select("general_id")
+    general = general.join(shared, "general_id").select("line_id", "general_id", "general")
+    built = texts.join(general, "line_id", "left").where((F.col("n_docs") >= min_docs) | F.col("general_id").isNotNull())
+    return places, built.select("line_id", F.coalesce("general_id", "line_id").alias("template_id"), F.coalesce("general", "tokens").alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, keep_first: bool = True, **options) -> DataFrame:
