@@ -5,7 +5,8 @@ leading tokens, lead to a leaf.  Numbers count as equal from the start.  Within
 most common tokens at their places are its constants and the rest are variable fields, however
 many documents share a field's value.  What remains is the line's template.  A template that
 recurs across documents is boilerplate: its lines stay in the first document that has it and
-are dropped from all others.
+are dropped from all others.  Lines of a few tokens have no fields, not even numbers: they recur
+only as they are.
 
 Everything is DataFrame functions.  Equal lines are grouped before their tokens are looked at,
 so a line that a third of all documents share is a single row there.
@@ -18,13 +19,19 @@ from pyspark.sql import functions as F
 
 
 def _lines(docs: DataFrame, leading: int, min_tokens: int) -> DataFrame:
-    """row, doc_id, line_no, leaf, line_id and line (numbers as 0) of every line; leaf is null for short ones."""
+    """row, doc_id, line_no, leaf, line_id and line of every line; leaf is null for blank ones.
+
+    Numbers are 0 in lines of min_tokens tokens or more.  Each shorter line has a leaf of its own.
+    """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    rows = rows.withColumn("line", F.trim(F.regexp_replace("line", r"[0-9]+", "0")))
+    rows = rows.withColumn("line", F.trim("line"))
     # Tokens end at spaces; counting those is much cheaper than making an array for every line.
     n_tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    leaf = F.xxhash64(n_tokens, F.substring_index("line", " ", leading))
-    return rows.select("row", "doc_id", "line_no", F.when(n_tokens >= min_tokens, leaf).alias("leaf"), F.xxhash64("line").alias("line_id"), "line")
+    rows = rows.withColumn("n_tokens", n_tokens)
+    long = F.col("n_tokens") >= min_tokens
+    rows = rows.withColumn("line", F.when(long, F.regexp_replace("line", r"[0-9]+", "0")).otherwise(F.col("line")))
+    leaf = F.when(long, F.xxhash64("n_tokens", F.substring_index("line", " ", leading))).when(F.col("line").rlike(r"[^\s\p{Z}]"), F.xxhash64("line"))
+    return rows.select("row", "doc_id", "line_no", leaf.alias("leaf"), F.xxhash64("line").alias("line_id"), "line")
 
 
 def recurring_lines(
@@ -72,8 +79,8 @@ def drop_recurring_lines(docs: DataFrame, keep_first: bool = True, **options) ->
 
     Lines are separated by line feeds.  A template recurs if `min_docs` documents or more have
     it; the one with the smallest doc_id keeps its lines unless keep_first is false.  Lines of
-    fewer than `min_tokens` tokens, blank ones too, always stay.  A null text stays null, with
-    no lines.  Rows that repeat doc_id and text count as one document and all get its result.
+    fewer than `min_tokens` tokens recur only word for word.  Blank lines always stay.  A null
+    text stays null, with no lines.  Rows that repeat doc_id and text count as one document and all get its result.
     """
     docs = docs.select("doc_id", "text")
     places, templates = recurring_lines(docs, **options)
