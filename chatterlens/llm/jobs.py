@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm import chat_format, decontaminate, jaccard_join, line_templates, lm_score, mixing, quality, repetition, substrings, token_files
+from chatterlens.llm import chat_format, decontaminate, jaccard_join, line_templates, lm_score, mixing, phrases, pieces, quality, repetition, substrings, token_files, whitening
 from chatterlens.session import checkpoint_root, scratch_path
 from chatterlens.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path() -> str:
@@ -71,6 +72,36 @@ def judge_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repetition.repetition_rules(read(spark, tables_dir, "documents"))
 
 
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that occur together in each language far more often than by chance."""
+    return phrases.top_phrases(read(spark, tables_dir, "documents"))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, begin and end ids included, and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    decoded = pieces.decode(pieces.encode(read(spark, tables_dir, "documents"), model), model, begin_and_end=True)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 directions in which all vary most, at unit variance."""
+    vectors = whitening.usable(read(spark, tables_dir, "embeddings"))
+    fitted = whitening.fit(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    whitened = whitening.apply(vectors, fitted)
+    shares = F.array(*[F.lit(float(x)) for x in fitted.explained]) if len(fitted.explained) else F.array().cast("array<double>")
+    error = whitening.identity_error(whitened, fitted)
+    each = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("_place", "whitened"))
+    return each.select(
+        "vec_id", (F.col("_place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("_place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
 def digest_conversations(rows: DataFrame) -> DataFrame:
     """Format conversations for training, read them back, and return digests of turns and of the text under the loss mask."""
     formatted = chat_format.format_conversations(rows, tokenizer_path()).checkpoint()
