@@ -30,6 +30,8 @@ NO_LANGUAGE = "und"
 _LEAST_BITS, _MOST_BITS = 20, 28
 _BLOCK = 1 << 15  # bits in a row of Spark's bitmap functions
 _SHARES = 32
+#: Text in a slice; a worker holds some 30 times as much while it counts.
+_BYTES = 4 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -90,7 +92,7 @@ class _Slice:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
     for batch in batches:
-        for part in words.slices(batch):
+        for part in words.slices(batch, limit=_BYTES):
             yield _Slice(part)
 
 
