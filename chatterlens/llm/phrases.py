@@ -9,7 +9,7 @@ Every word of a text begins a suffix, known by a pointer.  Suffixes are counted
     longest phrase.  Pointers equal to the pivot form the next deeper partition, whose size is a
     count.  Sums over slices, by the phrases' text, are exact.
 
-A word or phrase that makes up much of the corpus is one row per slice in either exchange.
+A word or phrase that makes up much of the corpus is one row per slice or task in either exchange.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlens.llm import words
+from chatterlens.operators.joins import lookup_join
 
 LONGEST = 5
 NO_LANGUAGE = "und"
@@ -32,6 +33,8 @@ _BLOCK = 1 << 15  # bits in a row of Spark's bitmap functions
 _SHARES = 32
 #: Text in a slice; a worker holds some 30 times as much while it counts.
 _BYTES = 4 << 20
+#: Phrases that a task sums up over its slices before it sends them on.
+_HELD = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -150,6 +153,16 @@ def equal_partitions(keys: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.n
         sizes, depth = sizes[sizes > 0], depth[sizes > 0]
 
 
+def _rows(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([lang, phrase, pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
+
+
+def _merged(found: list[pa.Table]) -> pa.Table:
+    """One row for each phrase of a language."""
+    summed = pa.concat_tables(found).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return summed.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST) -> DataFrame:
     """`lang, phrase, n`: how often words, and phrases of up to `longest` words, occur in each language.
 
@@ -164,19 +177,32 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST) ->
         place = (prints >> np.uint64(64 - bits)).astype(np.int64)
         return (table.value[place >> 3] >> (place & 7)) & 1 == 1
 
+    def groups(part: _Slice) -> Iterator[pa.RecordBatch]:
+        totals = np.bincount(part.language, minlength=len(part.languages))
+        yield _rows(part.languages, pa.array([""] * len(totals), pa.string()), totals)
+        reach = known(part.prints).astype(np.int64)
+        on = np.zeros(len(reach), dtype=bool)
+        on[:-1] = part.goes_on[:-1] & known(part.pairs())[:-1] & (reach[:-1] > 0) & (reach[1:] > 0)
+        single = reach.copy()
+        for _ in range(longest - 1):
+            reach[:-1] = np.where(on[:-1], 1 + reach[1:], single[:-1])
+        for at, length, n in equal_partitions(part.prints, np.minimum(reach, longest)):
+            yield _rows(part.languages.take(pa.array(part.language[at])), part.texts(at, length), n)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for part in _slices(batches):
-            totals = np.bincount(part.language, minlength=len(part.languages))
-            yield pa.record_batch([part.languages, pa.array([""] * len(totals)), pa.array(totals)], names=["lang", "phrase", "n"])
-            reach = known(part.prints).astype(np.int64)
-            on = np.zeros(len(reach), dtype=bool)
-            on[:-1] = part.goes_on[:-1] & known(part.pairs())[:-1] & (reach[:-1] > 0) & (reach[1:] > 0)
-            single = reach.copy()
-            for _ in range(longest - 1):
-                reach[:-1] = np.where(on[:-1], 1 + reach[1:], single[:-1])
-            reach = np.minimum(reach, longest)
-            for at, length, n in equal_partitions(part.prints, reach):
-                yield pa.record_batch([part.languages.take(pa.array(part.language[at])), part.texts(at, length), pa.array(n)], names=["lang", "phrase", "n"])
+            found = pa.Table.from_batches(groups(part))
+            waiting.append(found)
+            held += len(found)
+            if held > _HELD:
+                waiting = [_merged(waiting)]
+                held = len(waiting[0])
+                if held > _HELD // 2:
+                    yield from waiting.pop().to_batches()
+                    held = 0
+        if waiting:
+            yield from _merged(waiting).to_batches()
 
     counted = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counted.where((F.col("n") >= least) | (F.col("phrase") == ""))
@@ -200,7 +226,7 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     left = parts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l"))
     right = parts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r"))
     totals = counts.where("phrase = ''").select("lang", "n")
-    both = cut.join(left, ["lang", "left"]).join(right, ["lang", "right"]).join(totals, "lang")
+    both = lookup_join(cut.join(left, ["lang", "left"]).join(right, ["lang", "right"]), totals, ["lang"])
     both = both.withColumn("above", _exact("a") * _exact("n") * 1000).withColumn("below", _exact("l") * _exact("r"))
     lowest = both.groupBy("lang", "phrase").agg(F.min(F.struct(F.expr("above div below").alias("score"), "k", "a", "l", "r", "n")).alias("best"))
     return lowest.select("lang", "phrase", *(f"best.{c}" for c in ("a", "l", "r", "n", "score")))

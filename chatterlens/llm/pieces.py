@@ -25,6 +25,8 @@ from chatterlens.llm.character_map import CharacterMap
 ENCODED = "doc_id long, ids array<int>, begins array<int>, ends array<int>"
 #: Stretches whose ids a worker remembers.
 _REMEMBERED = 1 << 20
+#: Text encoded at a time; the work arrays take some 50 times as much.
+_BYTES = 4 << 20
 
 
 @dataclass
@@ -133,7 +135,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(model.value).encode
         for batch in batches:
-            for part in words.slices(batch):
+            for part in words.slices(batch, limit=_BYTES):
                 found = encode(part.column("text"))
                 lists = [pa.ListArray.from_arrays(pa.array(found.offsets, pa.int32()), pa.array(x)) for x in (found.ids, found.begins, found.ends)]
                 yield pa.record_batch([part.column("doc_id").cast(pa.int64()), *lists], names=["doc_id", "ids", "begins", "ends"])
