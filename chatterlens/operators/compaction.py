@@ -4,28 +4,21 @@ The channel of a file is its name up to the first '-' (exact text, so channel
 ``foo`` never takes the files of ``foobar``).  Line order is file name, then
 line number.
 
-Positions are computed from a small table with one row per file: a file's
-offset in its channel is the line count of the channel's earlier files (a
-window over the channel's files, never over its lines).  Within a file whose
-line numbers are exactly 1..n (checked per file) a line's position is its
-line number; lines of any other file are numbered with the distributed global
-rank.  The file table joins back with a size-checked lookup join, so a file
-holding a third of all lines is salted rather than sent to one task.
-
-The per-channel output is a folder of part files written from one
-range-partitioned sort; each part holds a contiguous range, so reading a
-channel's parts in name order gives its lines in order.
+The lines are sorted once, by ranges spread over all tasks, and written as a
+folder of part files per channel; each part holds a contiguous range, so reading
+a channel's parts in name order gives its lines in order, however large the
+channel.  Positions are not computed beside the sort: they are those of the
+lines in the files written, found by counting the lines of each block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions import strip_first_cr
-from chatterlens.operators.joins import lookup_join
-from chatterlens.operators.ranking import global_rank
 from chatterlens.session import checkpoint_root
+from chatterlens.sources.text_logs import number_lines
 
 ORDER = ["channel", "file_name", "line_no"]
 
@@ -44,48 +37,27 @@ def channel_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_offsets(staged: DataFrame) -> DataFrame:
-    """One row per file: lines in the channel's earlier files and whether the
-    file's line numbers run exactly 1..n."""
-    files = staged.groupBy("channel", "file_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi")
-    )
-    earlier = Window.partitionBy("channel").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    return files.select(
-        "channel",
-        "file_name",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        ((F.col("_lo") == 1) & (F.col("_hi") == F.col("_n"))).alias("_dense"),
-    )
-
-
-def compact_channel_logs(lines: DataFrame) -> DataFrame:
-    """``channel, seq, value``: every input line with its 1-based position in its
-    channel's merged log and the first CR removed.  Nothing is dropped."""
-    staged = channel_lines(lines)
-    checkpoint_root(lines.sparkSession)
-    # One row per file: small, and checkpointed so the check below and the
-    # join read it without re-aggregating the lines.
-    offsets = file_offsets(staged).checkpoint(eager=True)
-    located = lookup_join(staged, offsets, ["channel", "file_name"], salt_from=ORDER)
-    dense = located.where(F.col("_dense")).select(
-        "channel", (F.col("_offset") + F.col("line_no")).cast("bigint").alias("seq"), "value"
-    )
-    if offsets.where(~F.col("_dense")).isEmpty():
-        return dense
-    sparse = located.where(~F.col("_dense"))
-    ranked = global_rank(sparse.select(*ORDER, "_offset", "value"), [F.asc(c) for c in ORDER], "_g")
-    firsts = ranked.groupBy("file_name").agg(F.min("_g").alias("_first"))
-    within = lookup_join(ranked, firsts, ["file_name"], salt_from=["_g"])
-    renumbered = within.select(
-        "channel", (F.col("_offset") + F.col("_g") - F.col("_first") + 1).cast("bigint").alias("seq"), "value"
-    )
-    return dense.unionByName(renumbered)
-
-
 def write_channel_logs(lines: DataFrame, out_path: str) -> None:
     """Write one text log folder per channel (``channel=<name>/part-*``), lines
     in file then line order.  Input files are never touched."""
     staged = channel_lines(lines)
     ordered = staged.repartitionByRange(*[F.col(c) for c in ORDER]).sortWithinPartitions(*ORDER)
-    ordered.select("channel", "value").write.mode("errorifexists").partitionBy("channel").text(out_path)
+    ordered.select("channel", "value").write.mode("errorifexists").option("lineSep", "\n").partitionBy("channel").text(out_path)
+
+
+def read_channel_logs(spark: SparkSession, path: str) -> DataFrame:
+    """``channel, seq, value`` of written channel logs: each line with its 1-based
+    position in its channel's log."""
+    checkpoint_root(spark)
+    # Names such as 007 stay text; an empty channel name comes back from its folder as null.
+    logs = spark.read.schema("value string, channel string").option("lineSep", "\n").text(path)
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+    named = logs.select(F.coalesce("channel", F.lit("")).alias("channel"), "value")
+    return number_lines(named, ["channel"], [part], "seq").select("channel", "seq", "value")
+
+
+def compact_channel_logs(lines: DataFrame, out_path: str) -> DataFrame:
+    """Write the channel logs and return them as written: every input line with
+    its position in its channel's merged log and the first CR removed."""
+    write_channel_logs(lines, out_path)
+    return read_channel_logs(lines.sparkSession, out_path)

@@ -34,22 +34,38 @@ def classify_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.validate_chat_lines(tables.chat_log_lines(spark, tables_dir))
 
 
-def write_ingest(classified: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write valid rows to ``messages`` and invalid lines to ``quarantine``
-    under ``out_dir``.  Each reads the lines for itself: classifying is cheaper
-    than holding a whole archive on the executors."""
-    messages_path, quarantine_path = f"{out_dir}/messages", f"{out_dir}/quarantine"
-    parse.valid_messages(classified).write.mode("errorifexists").parquet(messages_path)
-    parse.quarantined_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
-    return messages_path, quarantine_path
+def write_ingest(classified: DataFrame, out_dir: str) -> None:
+    """Write valid rows and invalid lines to ``out_dir``, each to a folder of its
+    own, in one pass over the lines.
+
+    A row fills the columns of its kind only; see ``read_messages`` and
+    ``read_quarantine``."""
+    valid = F.col("is_valid")
+    own = [F.when(valid, F.col(c)).alias(c) for c in parse.MESSAGE_COLUMNS[2:]]
+    rows = classified.select("file_name", "line_no", *own, F.when(~valid, F.col("value")).alias("value"), F.when(valid, "messages").otherwise("quarantine").alias("kind"))
+    rows.write.mode("errorifexists").partitionBy("kind").parquet(out_dir)
+
+
+def _read_kind(spark: SparkSession, out_dir: str, kind: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, kind string").parquet(out_dir).where(F.col("kind") == kind).drop("kind")
+
+
+def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The messages table that ``write_ingest`` wrote; empty if no line was valid."""
+    return _read_kind(spark, out_dir, "messages", MESSAGES_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The invalid lines that ``write_ingest`` wrote, for review."""
+    return _read_kind(spark, out_dir, "quarantine", QUARANTINE_SCHEMA)
 
 
 def ingest_chat_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every line, write the typed messages table and the quarantine
     table, and return the messages table as written."""
     out_dir = scratch_path(spark, "ingest")
-    messages_path, _ = write_ingest(classify_lines(spark, tables_dir), out_dir)
-    return spark.read.schema(MESSAGES_SCHEMA).parquet(messages_path)
+    write_ingest(classify_lines(spark, tables_dir), out_dir)
+    return read_messages(spark, out_dir)
 
 
 def quarantined_chat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,5 +95,4 @@ def compact_channel_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the daily files of each channel into one ordered channel log,
     write it as text per channel, and return ``channel, seq, value``."""
     lines = tables.chat_log_lines(spark, tables_dir)
-    compaction.write_channel_logs(lines, scratch_path(spark, "channel-logs"))
-    return compaction.compact_channel_logs(lines)
+    return compaction.compact_channel_logs(lines, scratch_path(spark, "channel-logs"))

@@ -31,10 +31,9 @@ def test_text_logs_keep_stray_cr_and_compact_by_exact_prefix(spark):
             fh.write(data)
     raw = text_logs.read_chat_logs(spark, os.path.join(folder, "*.txt"))
     assert raw.where(F.col("value").contains("st\rray")).count() == 1
-    # Gapped line numbers from the scan order, so the exact renumbering path
-    # runs; the archive tables cover files numbered 1..n.
+    # Gapped line numbers: only their order counts.
     numbered = raw.withColumn("line_no", F.monotonically_increasing_id() * 3 + 1)
-    compacted = compaction.compact_channel_logs(numbered)
+    compacted = compaction.compact_channel_logs(numbered, os.path.join(folder, "logs"))
     got = {(r["channel"], r["seq"]): r["value"] for r in compacted.collect()}
     assert got == {
         ("foo", 1): "[d t] #foo a: one", ("foo", 2): "[d t] #foo b: two",
@@ -110,6 +109,40 @@ def test_dense_and_gapped_files_number_in_order(spark):
     rows += [("ch-2024-01-03.txt", n, f"c{n}") for n in (1, 2)]
     rows += [("ch2-2024-01-01.txt", n, f"d{n}") for n in (2, 3)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string").repartition(3)
-    got = sorted((r["channel"], r["seq"], r["value"]) for r in compaction.compact_channel_logs(lines).collect())
+    got = sorted((r["channel"], r["seq"], r["value"]) for r in compaction.compact_channel_logs(lines, os.path.join(fresh_dir(), "logs")).collect())
     assert got == [("ch", 1, "a1"), ("ch", 2, "a2"), ("ch", 3, "a3"), ("ch", 4, "b5"), ("ch", 5, "b9"),
                    ("ch", 6, "b12"), ("ch", 7, "c1"), ("ch", 8, "c2"), ("ch2", 1, "d2"), ("ch2", 2, "d3")]
+
+
+def test_large_files_are_numbered_by_many_tasks(spark):
+    folder = fresh_dir()
+    sizes = {"b-1.txt": 20_000, "a-1.txt": 3, "c-1.txt": 0, "b-2.txt": 9_000}
+    for name, n in sizes.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(f"{k} {'x' * (k % 50)}\n" for k in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = text_logs.read_chat_logs(spark, os.path.join(folder, "*.txt"))
+        assert lines.rdd.getNumPartitions() > 15
+        assert "Window" not in lines._jdf.queryExecution().executedPlan().toString()
+        written = F.substring_index("value", " ", 1).cast("bigint")
+        assert lines.where(F.col("line_no") != written).isEmpty()
+        counts = {r["file_name"]: r["count"] for r in lines.groupBy("file_name").count().collect()}
+        assert counts == {name: n for name, n in sizes.items() if n}
+        # The same files as one channel's log, read back in parts of several blocks each.
+        logs = compaction.compact_channel_logs(lines.repartition(5), os.path.join(folder, "logs"))
+        offset = F.when(F.col("seq") > 20_000, 20_000).otherwise(0)
+        wrong = logs.where((F.col("channel") == "b") & (F.col("seq") - offset != written))
+        assert wrong.isEmpty() and logs.count() == 29_003
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_compaction_sorts_the_lines_once(spark):
+    rows = [("007-1.txt", 2, "b"), ("007-1.txt", 1, "a\r"), ("-x.txt", 1, ""), ("a=b/c-1.txt", 1, "é")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    logs = compaction.compact_channel_logs(lines, os.path.join(fresh_dir(), "logs"))
+    assert sorted(map(tuple, logs.collect())) == [("", 1, ""), ("007", 1, "a"), ("007", 2, "b"), ("a=b/c", 1, "é")]
+    plan = logs._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "rangepartitioning" not in plan

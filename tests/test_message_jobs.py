@@ -59,3 +59,16 @@ def test_compact_channel_logs_laws(spark, tables_dir):
     per = out.groupBy("channel").agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"),
                                      F.countDistinct("seq").alias("d"))
     assert per.where((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n"))).count() == 0
+
+
+def test_ingest_writes_both_tables_in_one_pass(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "ingested")
+    messages.write_ingest(messages.classify_lines(spark, tables_dir), out)
+    assert sorted(p.name for p in (tmp_path / "ingested").iterdir() if p.is_dir()) == ["kind=messages", "kind=quarantine"]
+    quarantined = messages.read_quarantine(spark, out)
+    expected = messages.quarantined_chat_lines(spark, tables_dir)
+    assert quarantined.columns == expected.columns
+    assert quarantined.exceptAll(expected).isEmpty() and quarantined.count() == expected.count()
+    nothing = str(tmp_path / "nothing")
+    messages.write_ingest(messages.classify_lines(spark, tables_dir).limit(0), nothing)
+    assert messages.read_messages(spark, nothing).isEmpty() and messages.read_quarantine(spark, nothing).isEmpty()
