@@ -8,7 +8,7 @@ full score to both; a channel with k list rows counts each message k times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions import matched_emotes, parse_emote_list
@@ -39,6 +39,37 @@ def attach_emote_lists(messages: DataFrame, emote_lists: DataFrame) -> DataFrame
     return joined.select("file_name", "line_no", "channel", "message", "sentiment", "emotes", "length")
 
 
+def emote_uses(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
+    """One row per distinct word of a message and list of its channel that names
+    it, with the message's columns.
+
+    ``emote`` is the word; ``list_no`` tells the channel's different lists apart
+    and ``lists`` says how often that list occurs.  Words look their emote up in a
+    hash table, so the cost of a message depends on its words, however long the
+    lists are."""
+    by_content = Window.partitionBy("channel").orderBy("emotes")
+    lists = emote_lists.groupBy("channel", "emotes").agg(F.count(F.lit(1)).alias("lists"))
+    lists = lists.withColumn("list_no", F.row_number().over(by_content))
+    names = lists.select("channel", F.explode(F.array_distinct("emotes")).alias("emote"), "list_no", "lists")
+    said = messages.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
+    tokens = said.withColumn("emote", F.explode(F.array_distinct(message_tokens(F.col("message")))))
+    return lookup_join(tokens, names.where("emote is not null"), ["channel", "emote"])
+
+
+def find_emotes(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
+    """Messages that use an emote of their channel, once per list row naming one,
+    with the distinct names used sorted by code point in ``emotes_in_msg``.
+
+    The same rows as ``match_emotes(attach_emote_lists(...))``, gathered from
+    words instead of searched in lists; only messages with an emote are shuffled."""
+    cols = ["file_name", "line_no", "channel", "message", "sentiment"]
+    uses = emote_uses(messages.select(*cols), emote_lists)
+    # Copies of a message have the same emotes, so each name counts the copies.
+    found = uses.groupBy(*cols, "list_no", "lists").agg(F.sort_array(F.collect_set("emote")).alias("emotes_in_msg"), F.count(F.lit(1)).alias("_n"))
+    times = (F.col("_n") / F.size("emotes_in_msg") * F.col("lists")).cast("int")
+    return found.withColumn("_k", F.explode(F.sequence(F.lit(1), times))).select(*cols, "emotes_in_msg")
+
+
 def match_emotes(attached: DataFrame) -> DataFrame:
     """Keep rows whose message uses at least one of the row's emotes, with the
     distinct matched names sorted by code point in ``emotes_in_msg``."""
@@ -62,8 +93,11 @@ def explode_emotes(matches: DataFrame) -> DataFrame:
 
 
 def emote_pairs(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
-    """Messages to (emote, sentiment) uses: attach lists, match, explode."""
-    return explode_emotes(match_emotes(attach_emote_lists(messages, emote_lists)))
+    """One row per use of an emote in a message, as ``explode_emotes`` gives for
+    matched messages, straight from the words of the messages."""
+    uses = emote_uses(messages.select("file_name", "line_no", "channel", "message", "sentiment"), emote_lists)
+    each = uses.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("lists").cast("int"))))
+    return each.select("file_name", "line_no", "channel", "emote", "sentiment")
 
 
 def emote_sentiment(pairs: DataFrame) -> DataFrame:
@@ -82,12 +116,11 @@ def emote_usage_by_channel(pairs: DataFrame) -> DataFrame:
     )
 
 
-def count_emote_use(messages: DataFrame, emote_lists: DataFrame, by: list[str]) -> DataFrame:
-    """``avg_sentiment, n_messages`` of emotes by ``channel`` and ``emote``, or ``emote`` alone.
+def sum_emote_use(messages: DataFrame, emote_lists: DataFrame, by: list[str]) -> DataFrame:
+    """``n_messages, sum_sentiment, n_sentiment`` of emotes by ``channel`` and ``emote``, or ``emote`` alone.
 
-    The same figures as from ``emote_pairs``, without looking at each message's whole list:
-    the distinct words of messages are counted per channel first, then joined with the names
-    on the channel's lists.  The cost of a message depends on its words, not on the list."""
+    The same figures as from ``emote_pairs``: the distinct words of messages are counted per
+    channel first, then joined with the names on the channel's lists."""
     names = (
         emote_lists.select("channel", F.explode(F.array_distinct("emotes")).alias("emote"))
         .groupBy("channel", "emote")
@@ -99,13 +132,19 @@ def count_emote_use(messages: DataFrame, emote_lists: DataFrame, by: list[str])
         .groupBy("channel", "emote")
         .agg(F.count(F.lit(1)).alias("_n"), F.count("sentiment").alias("_scored"), F.sum("sentiment").alias("_sum"))
     )
-    total = F.sum(F.col("_sum") * F.col("_lists"))
     return used.join(names, ["channel", "emote"]).groupBy(*by).agg(
-        F.try_divide(total, F.sum(F.col("_scored") * F.col("_lists"))).alias("avg_sentiment"),
         F.sum(F.col("_n") * F.col("_lists")).alias("n_messages"),
+        F.sum(F.col("_sum") * F.col("_lists")).alias("sum_sentiment"),
+        F.sum(F.col("_scored") * F.col("_lists")).alias("n_sentiment"),
     )
 
 
+def count_emote_use(messages: DataFrame, emote_lists: DataFrame, by: list[str]) -> DataFrame:
+    """``avg_sentiment, n_messages`` of emotes by ``channel`` and ``emote``, or ``emote`` alone."""
+    sums = sum_emote_use(messages, emote_lists, by)
+    return sums.select(*by, F.try_divide("sum_sentiment", "n_sentiment").alias("avg_sentiment"), "n_messages")
+
+
 def unlisted_emote_use(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
     """Per channel and emote that some list names but none of the channel's own:
     messages with that token and their mean sentiment.

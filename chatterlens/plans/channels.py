@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.operators import parse, profiles, ranking, sessions, stats
+from chatterlens.operators import audiences, bursts, parse, profiles, ranking, sessions, stats
 from chatterlens.plans import inputs
 from chatterlens.sources import tables
 
@@ -80,10 +80,28 @@ def repeated_text_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.repeated_text_share(inputs.messages(spark, tables_dir))
 
 
+def _typed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse.valid_messages(parse.validate_chat_lines(tables.chat_log_lines(spark, tables_dir)))
+
+
 def chat_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's live sessions: how long, how busy and how positive."""
-    classified = parse.validate_chat_lines(tables.chat_log_lines(spark, tables_dir))
-    return sessions.chat_sessions(parse.valid_messages(classified))
+    return sessions.chat_sessions(_typed_messages(spark, tables_dir))
+
+
+def chat_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moments when a live chat suddenly speeds up, such as raids and highlights."""
+    return bursts.chat_bursts(_typed_messages(spark, tables_dir))
+
+
+def shared_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of channels with ten or more chatters in common."""
+    return audiences.shared_audiences(_typed_messages(spark, tables_dir))
+
+
+def channel_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels grouped by shared audience, and how positive each group's chat is."""
+    return audiences.channel_communities(_typed_messages(spark, tables_dir))
 
 
 def channel_mood_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlens.operators import emotes, ranking, stats
+from chatterlens.operators import emote_meaning, emotes, ranking, stats
 from chatterlens.plans import inputs
 
 
@@ -14,7 +14,7 @@ def attach_emote_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_emotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return emotes.match_emotes(attach_emote_lists(spark, tables_dir))
+    return emotes.find_emotes(inputs.messages(spark, tables_dir), inputs.emote_lists(spark, tables_dir))
 
 
 def explode_emotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +55,18 @@ def emote_sentiment_histogram(spark: SparkSession, tables_dir: str) -> DataFrame
 def unlisted_emote_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emotes that a channel's chat uses though its own list lacks them."""
     return emotes.unlisted_emote_use(inputs.messages(spark, tables_dir), inputs.emote_lists(spark, tables_dir))
+
+
+def emote_meaning_certainty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each emote's mean sentiment with the interval that its meaning lies in."""
+    return emote_meaning.meaning_certainty(inputs.messages(spark, tables_dir), inputs.emote_lists(spark, tables_dir))
+
+
+def emote_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of emotes that are often used together, and the mood of their messages."""
+    return emote_meaning.emote_combinations(inputs.messages(spark, tables_dir), inputs.emote_lists(spark, tables_dir))
+
+
+def emote_own_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mood that each emote adds by itself, whatever emotes are used beside it."""
+    return emote_meaning.own_effects(inputs.messages(spark, tables_dir), inputs.emote_lists(spark, tables_dir))

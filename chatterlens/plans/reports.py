@@ -154,11 +154,10 @@ def export_tables(spark: SparkSession, inputs: ReportInputs, out_dir: str) -> Da
     msgs = score_and_store(spark, inputs, f"{out_dir}/_work")
     lists = emotes.parse_emote_lists(_read(spark, inputs.emote_lists, "emote_lists"))
     meta = profiles.normalize_metadata(_read(spark, inputs.channel_metadata, "channel_metadata"))
-    matches = emotes.match_emotes(emotes.attach_emote_lists(msgs, lists))
     outputs = {
         "messages": msgs,
-        "matches": matches,
-        "emotes": emotes.emote_sentiment(emotes.explode_emotes(matches)),
+        "matches": emotes.find_emotes(msgs, lists),
+        "emotes": emotes.count_emote_use(msgs, lists, ["emote"]),
         "metadata": meta,
         "emote_lists": lists,
         "users": profiles.user_stats(msgs),

@@ -103,3 +103,27 @@ def test_long_lists_and_backslashes_parse(spark):
     names = [f"emote{k}" for k in range(50_000)]
     long = "[" + ", ".join(f"'{n}'" for n in names) + "]"
     assert parsed(spark, [long, "['\\o/', 'Pog']"]) == {tuple(names): 50_000, ("\\o/", "Pog"): 2}
+
+
+def test_emotes_found_by_word_are_those_searched_in_lists(spark, odd_dir):
+    from chatterlens.plans import inputs
+
+    made_up = spark.createDataFrame(
+        [("f", 1, "c", "Kappa hi Kappa", 0.25)] * 3 + [("f", 2, "c", "hi", None), ("f", 3, "d", "Pog  \tKappa Pog", -0.5), ("f", 4, "d", None, 0.5), ("f", 5, None, "Kappa", 0.5)], MSG)
+    lists = emotes.parse_emote_lists(spark.createDataFrame(
+        [("c", "['Kappa']"), ("c", "['Kappa']"), ("c", "['hi', 'Kappa', 'hi']"), ("d", "['Pog', '']")], "channel string, emotelist string"))
+    for msgs, own in ((made_up, lists), (inputs.messages(spark, odd_dir), inputs.emote_lists(spark, odd_dir)), (made_up.limit(0), lists)):
+        expected = emotes.match_emotes(emotes.attach_emote_lists(msgs, own))
+        found = emotes.find_emotes(msgs, own)
+        assert found.columns == expected.columns
+        assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+        pairs, searched = emotes.emote_pairs(msgs, own), emotes.explode_emotes(expected)
+        assert pairs.columns == searched.columns and sorted(pairs.collect(), key=str) == sorted(searched.collect(), key=str)
+
+
+def test_messages_are_not_searched_for_each_name_of_a_list(spark):
+    msgs = spark.createDataFrame([("f", 1, "c", "Kappa", 0.25)], MSG)
+    lists = emotes.parse_emote_lists(spark.createDataFrame([("c", "['Kappa']")], "channel string, emotelist string"))
+    for found in (emotes.find_emotes(msgs, lists), emotes.emote_pairs(msgs, lists)):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "array_intersect" not in plan and "BroadcastHashJoin" in plan
