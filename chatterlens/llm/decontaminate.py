@@ -2,13 +2,15 @@
 
 Documents are read through windows as long as each item.  Items and windows get a 64-bit
 SimHash of their five-word shingles, weighted by how often each occurs.  Item fingerprints are
-indexed by four 16-bit blocks: of two fingerprints at most 15 bits apart, some block differs in
-at most three bits, so looking up every such variant of every block finds all of them.  What is
+indexed by four 16-bit blocks: of two fingerprints at most 19 bits apart, some block differs in
+at most four bits, so looking up every such variant of every block finds all of them.  What is
 found is then measured exactly by the weighted Jaccard similarity of the shingles.
 
 Two sets of n shingles each of similarity s share 2s / (1 + s) * n of them.  Windows that hold
 fewer shingles of the benchmark than that are passed over without hashing, which loses nothing.
 
+A document shorter than an item is a single window, compared with items that are longer.
+
 Words are compared in lower case, with punctuation as white space.
 """
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from chatterlens.llm import words
 
 SHINGLE = 5
-RADIUS = 15
+RADIUS = 19
 _BLOCKS, _BITS = 4, 16
 #: Block values that differ from 0 in at most RADIUS // _BLOCKS bits.
 _VARIANTS = np.array([sum(1 << b for b in some) for k in range(RADIUS // _BLOCKS + 1) for some in combinations(range(_BITS), k)], dtype=np.uint64)
@@ -130,6 +132,18 @@ def _matches(index: Index, batch: pa.RecordBatch, least: float) -> Iterator[tupl
                 key = (int(text[some[r]]), int(item))
                 if like >= least and like > best.get(key, (0,))[0]:
                     best[key] = (like, int(at[some[r]] - found.first[key[0]]), int(n) + SHINGLE - 1, int(np.bitwise_count(prints[r] ^ index.prints[item])))
+    # Texts that an item is longer than, if they share enough with items of some such length.
+    edges = np.searchsorted(at, found.first)
+    for n in np.unique(sizes):
+        own = np.diff(np.searchsorted(hits[sizes == n], edges))
+        length = np.diff(edges)
+        for k in np.flatnonzero((length < n) & (own >= least / (1 + least) * (n + length) - 1e-9)).tolist():
+            row = shingles[edges[k] : edges[k + 1]]
+            own_print = simhash(row[None, :])
+            for item in near(index, own_print)[1].tolist():
+                like = similarity(row, index.shingles[item]) if len(index.shingles[item]) == n else 0
+                if like >= least:
+                    best[k, item] = (like, 0, len(row) + SHINGLE - 1, int(np.bitwise_count(own_print[0] ^ index.prints[item])))
     for (k, item), (like, start, size, distance) in best.items():
         yield batch.column("doc_id")[k].as_py(), index.ids[item], start, size, like, distance
 

@@ -29,6 +29,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -49,8 +50,15 @@ _NO_ID = -(1 << 63)
 _REMEMBERED = 1 << 20
 
 
+#: Names under which Spark knows stores that the file library calls otherwise.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     parts = urlparse(path)
+    if parts.scheme == "dbfs":  # mounted as a folder on every machine
+        return fs.LocalFileSystem(), f"/dbfs{parts.path}"
+    path = _SCHEMES.get(parts.scheme, parts.scheme) + path[len(parts.scheme) :]
     return fs.FileSystem.from_uri(path) if parts.scheme not in ("", "file") else (fs.LocalFileSystem(), parts.path)
 
 
@@ -59,12 +67,13 @@ class PieceEncoder:
 
     Such a tokenizer splits a text before it looks for merges, always where white space follows
     a visible character.  So ids of the pieces between these places, in a row, are those of the
-    whole text.
+    whole text.  Texts that hold the string of a special token, which may reach across such
+    places, are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Each character of such a token stands for one byte.
         vocabulary = self.tokenizer.get_vocab()
         self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
@@ -93,6 +102,20 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each; null is empty."""
+        whole = pa.array(np.zeros(len(texts), dtype=bool))
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, token).fill_null(False))
+        at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        if not len(at):
+            return self._encode_pieces(texts)
+        ids, counts = self._encode_pieces(pc.if_else(whole, pa.scalar("", texts.type), texts))
+        own = self.tokenizer.encode_batch_fast(texts.take(pa.array(at)).to_pylist(), add_special_tokens=False)
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for k, e in zip(at.tolist(), own, strict=True):
+            parts[k] = np.array(e.ids, dtype=np.uint32)
+        return np.concatenate(parts), np.array([len(x) for x in parts])
+
+    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = words.buffers(texts)
         if len(self.known) > _REMEMBERED:
             self._begin()
@@ -245,7 +268,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
 def read_tokens(files: DataFrame) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids_crc32, read back from the files."""
     before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = files.withColumn("before", before).select("path", "before").repartition(F.col("path"))
+    # By number, as Spark would join partitions that hold no more than a few names.
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = files.withColumn("before", before).repartitionByRange(n, "part").select("path", "before")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chatterlens.llm import chat_format, token_files
 from chatterlens.llm.decontaminate import find_benchmark_text
@@ -75,6 +76,31 @@ def test_benchmark_items_are_found_exact_and_edited(spark, odd_docs, no_docs):
     assert find_benchmark_text(odd_docs, benchmark.limit(0)).isEmpty()
 
 
+def test_items_are_found_in_documents_shorter_than_they_are(spark):
+    rng = random.Random(19)
+    items = [sentence(rng, rng.randint(15, 60)) for _ in range(100)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [t.rsplit(" ", 1)[0] for t in items] + [t.split(" ", 1)[1] for t in items] + [" ".join(t.split()[: len(t.split()) // 2]) for t in items]
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_text(_docs(spark, texts), benchmark).collect()}
+    assert found == {(k, k % 100) for k in range(200)}
+
+
+def test_nearly_all_edited_copies_are_found(spark):
+    """Copies with one changed word that a plain comparison puts at a similarity of 0.8 to 0.85."""
+    rng = random.Random(20)
+    items = [sentence(rng, rng.randint(50, 64)) for _ in range(400)]
+    texts = []
+    for item in items:
+        own = item.split()
+        own[len(own) // 2] = "changed"
+        texts.append(" ".join(own))
+    like = [len(_shingles(a) & _shingles(b)) / len(_shingles(a) | _shingles(b)) for a, b in zip(items, texts, strict=True)]
+    assert all(0.8 <= x <= 0.85 for x in like)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id for r in find_benchmark_text(_docs(spark, [f"{sentence(rng, 9, 'xyz')} {t}" for t in texts]), benchmark).collect()}
+    assert len(found) >= 398
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, odd_docs, no_docs):
     rng = random.Random(4)
     sources = [rng.choice(["a", "b", "c", "d", None]) for _ in range(200)]
@@ -110,6 +136,29 @@ def test_token_files_give_back_every_document(spark, odd_docs, no_docs, tokenize
     assert token_files.read_tokens(token_files.write_tokens(no_docs, str(tmp_path / "none"), tokenizer, 2)).isEmpty()
 
 
+def test_special_tokens_are_read_as_the_library_reads_them(spark, tokenizer, tmp_path):
+    from tokenizers import Tokenizer
+
+    texts = ["hello <|endoftext|> world", "<|endoftext|>", "a <|endoftext| > b", "plain words", None, " x\n<|endoftext|>\n\ny <|endoftext|>"]
+    files = token_files.write_tokens(_docs(spark, texts), str(tmp_path / "tokens"), tokenizer, 2)
+    got = {doc_id: ids.tolist() for r in files.collect() for doc_id, ids in token_files.read_file(r.path)}
+    plain = Tokenizer.from_file(tokenizer)
+    assert got == {k: [*plain.encode(t or "", add_special_tokens=False).ids, 2] for k, t in enumerate(texts)}
+    assert len(got[0]) == 5
+
+
+def test_files_are_read_by_many_tasks(spark, tokenizer, tmp_path):
+    files = token_files.write_tokens(_docs(spark, ["some words"] * 400).repartition(8), str(tmp_path / "tokens"), tokenizer, 2)
+    tasks = token_files.read_tokens(files).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert files.count() == tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize(("path", "name"), [("s3a://bucket/x?region=us-east-1", "bucket/x"), ("dbfs:/a/b", "/dbfs/a/b"), ("file:/a/b", "/a/b"), ("/a/b", "/a/b")])
+def test_spark_paths_name_a_store(monkeypatch, path, name):
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    assert token_files._open(path)[1] == name
+
+
 def test_frames_are_read_alone_and_damage_is_noticed(tmp_path):
     path = str(tmp_path / "one.tokens")
     docs = [(k, np.arange(k * 10, dtype=np.uint32)) for k in range(30)]
