@@ -24,9 +24,9 @@ from chatterlens.llm.character_map import CharacterMap
 
 ENCODED = "doc_id long, ids array<int>, begins array<int>, ends array<int>"
 #: Stretches whose ids a worker remembers.
-_REMEMBERED = 1 << 20
+_REMEMBERED = 1 << 19
 #: Text encoded at a time; the work arrays take some 50 times as much.
-_BYTES = 4 << 20
+_BYTES = 2 << 20
 
 
 @dataclass
