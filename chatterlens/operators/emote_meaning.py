@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,25 @@ def emote_combinations(messages: DataFrame, emote_lists: DataFrame, least: int =
     return result.select(F.array_join(F.array_append("others", F.col("last")), " ").alias("emotes"), "n_messages", "avg_sentiment", (F.col("n_messages") / rows / F.col("_chance")).alias("lift"))
 
 
-def own_effects(messages: DataFrame, emote_lists: DataFrame, tolerance: float = 1e-9, most_rounds: int = 500) -> DataFrame:
+def _solve(uses: pd.DataFrame, n: int, tolerance: float, most_rounds: int) -> pd.DataFrame:
+    """The equations of ``own_effects`` for few enough sets of emotes."""
+    kind, emote = pd.factorize(uses["kind"])[0], pd.Categorical(uses["emote"])
+    weights, names = uses["n"].to_numpy(), emote.categories
+    counts, r = (np.bincount(emote.codes, v, len(names)) for v in (weights, uses["total"]))
+    scale, x = 1 / (counts * (1 - counts / n) + 1), np.zeros(len(names))
+    p, size = r * scale, r * r @ scale
+    for _ in range(most_rounds):
+        if r @ r <= tolerance**2:
+            break
+        q = np.bincount(emote.codes, weights * np.bincount(kind, p[emote.codes])[kind], len(names)) - counts * (p @ counts / n) + p
+        step = size / (p @ q)
+        x, r = x + step * p, r - step * q
+        size, before = r * r @ scale, size
+        p = r * scale + size / before * p
+    return pd.DataFrame({"emote": names.astype(object), "n_messages": counts.astype(np.int64), "own_effect": x})
+
+
+def own_effects(messages: DataFrame, emote_lists: DataFrame, tolerance: float = 1e-9, most_rounds: int = 500, most_local: int = 1 << 20) -> DataFrame:
     """What each emote adds to the sentiment of a message, told apart from the others
     beside it: ``emote, n_messages, own_effect``.
 
@@ -82,7 +102,9 @@ def own_effects(messages: DataFrame, emote_lists: DataFrame, tolerance: float =
 
     The solution is approached by conjugate gradients until every effect is within
     ``tolerance``.  Messages with the same emotes are summed up first; each round joins
-    these with the current direction, so no matrix over all pairs of emotes is built."""
+    these with the current direction, so no matrix over all pairs of emotes is built.
+    Up to ``most_local`` such sums, one per emote and set, are solved for in the
+    driver's memory, where a round takes no time."""
     spark = messages.sparkSession
     checkpoint_root(spark)
     scored = messages.where("sentiment is not null")
@@ -95,6 +117,8 @@ def own_effects(messages: DataFrame, emote_lists: DataFrame, tolerance: float =
     kinds = find_emotes(scored, emote_lists).groupBy("emotes_in_msg").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("sentiment") - mean).alias("total"))
     kinds = kinds.withColumn("kind", F.monotonically_increasing_id()).checkpoint()
     uses = kinds.select("kind", "n", "total", F.explode("emotes_in_msg").alias("emote")).checkpoint()
+    if uses.count() <= most_local:
+        return spark.createDataFrame(_solve(uses.toPandas(), n, tolerance, most_rounds), "emote string, n_messages long, own_effect double")
     # The shared level is the mean less the mean of all effects, which leaves the equations
     # (counts together - n_i * n_j / n + identity) * effects = sums.  Their matrix is at least the
     # identity, so the effects are as near as what remains of the sums, r, is near zero.

@@ -85,13 +85,14 @@ def test_combinations_match_all_subsets(chat):
     assert emote_meaning.emote_combinations(messages.limit(0), lists).isEmpty()
 
 
-def test_own_effects_solve_the_least_squares(chat):
+@pytest.mark.parametrize("most_local", [1 << 20, 0])
+def test_own_effects_solve_the_least_squares(chat, most_local):
     messages, lists, points = chat
     names = sorted({e for *_, emotes in points for e in emotes})
     x = np.array([[1.0, *(e in emotes for e in names)] for *_, emotes in points])
     penalty = np.diag([0.0, *np.ones(len(names))])
     effects = np.linalg.solve(x.T @ x + penalty, x.T @ np.array([s for _, s, _ in points]))[1:]
-    got = {r.emote: r for r in emote_meaning.own_effects(messages, lists).collect()}
+    got = {r.emote: r for r in emote_meaning.own_effects(messages, lists, most_local=most_local).collect()}
     assert [got[e].own_effect for e in names] == pytest.approx(effects.tolist(), abs=1e-8) and len(got) == len(names)
     assert [got[e].n_messages for e in names] == x[:, 1:].sum(axis=0).tolist()
     assert emote_meaning.own_effects(messages.limit(0), lists).isEmpty()
