@@ -223,4 +223,4 @@ def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
     """The rows of docs, all columns, that stand for their class; options as for `near_duplicates`."""
     found = near_duplicates(docs, **options).where("row = class_row").select(F.col("row").alias("_row")).distinct()
     own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return docs.withColumn("_row", own).join(found, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return docs.select(own.alias("_row"), F.struct("*").alias("_doc")).join(found, "_row", "left_semi").dropDuplicates(["_row"]).select("_doc.*")

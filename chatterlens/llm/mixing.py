@@ -4,7 +4,8 @@ Every source is one endless stream: its documents in a fixed shuffled order, end
 and over, cut into blocks of equal numbers of words.  The mix is a list of slots, each of one
 block.  Slot i belongs to the source in whose share of [0, 1) the golden-ratio point
 i * phi mod 1 falls; such points spread so evenly that every stretch of the schedule has the
-target weights.  The n-th slot of a source takes the source's n-th block.
+target weights.  The n-th slot of a source takes the source's n-th block.  A word's place in the
+mix follows from its slot, and documents are written in the order of their first words' places.
 
 Everything is joins, grouping and windows.  Running sums go over fixed shares of the hash range,
 then within each share, so a source with most of the documents is no single task.
@@ -87,8 +88,10 @@ def schedule(sources: DataFrame, block: int) -> DataFrame:
 
     given = ranked.groupBy("source_no").agg(F.count("*").alias("given"))
     short = sources.join(given, "source_no", "left").withColumn("given", F.coalesce("given", F.lit(0))).where("given < need")
+    ahead = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    short = short.withColumn("ahead", F.coalesce(F.sum(F.col("need") - F.col("given")).over(ahead), F.lit(0)))
     more = short.crossJoin(F.broadcast(total)).withColumn("turn", F.explode(F.sequence(F.col("given"), F.col("need") - 1)))
-    return ranked.unionAll(more.select((F.ceil(F.col("total") / block) + F.col("turn") - F.col("given")).alias("slot"), "source_no", "target", "turn"))
+    return ranked.unionAll(more.select((F.ceil(F.col("total") / block) + F.col("ahead") + F.col("turn") - F.col("given")).alias("slot"), "source_no", "target", "turn"))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -100,12 +103,14 @@ def measured(docs: DataFrame) -> DataFrame:
 def mix(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, block: int = 4096) -> tuple[DataFrame, DataFrame]:
     """The sources with their targets, and the mix: which words of which document each slot takes.
 
-    sizes comes from `measured`, best as a checkpoint.  A piece has slot, source_no, doc_id,
-    text_id, first_word (from 0) and n_words.  Every source gives its target to the word, so a
-    document is taken at most `most` times.  Documents without words are never taken.
+    sizes comes from `measured`, best as a checkpoint.  A piece has slot, place (of its first word
+    in the mix), source_no, source, doc_id, text_id, size, pass (how often its source had been
+    gone through before), first_word (from 0) and n_words.  Every source gives its target to the
+    word, so a document is taken at most `most` times.  Documents without words are never taken.
     """
     sources = source_targets(sizes, weights, most).checkpoint()
-    rows = sizes.where("size > 0").join(sources, sizes["source"].eqNullSafe(sources["source"])).drop("source")
+    named = sources.withColumnRenamed("source", "_source")
+    rows = sizes.where("size > 0").join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     shuffled = F.xxhash64("doc_id", "text_id", F.lit("mix"))
     share = F.shiftrightunsigned(F.col("place"), 64 - _SHARES.bit_length() + 1)
     rows = _running(rows.withColumn("place", shuffled), "size", ["source_no"], share, ["place", "doc_id", "text_id"])
@@ -116,14 +121,36 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3,
     start = F.greatest("begin", F.col("turn") * block)
     end = F.least(F.col("begin") + F.col("size"), (F.col("turn") + 1) * block, F.round("target").cast("long"))
     pieces = blocks.join(planned, ["source_no", "turn"]).where(end > start)
-    return sources, pieces.select("slot", "source_no", "doc_id", "text_id", (start - F.col("begin")).alias("first_word"), (end - start).alias("n_words"))
+    place = F.col("slot") * block + start - F.col("turn") * block
+    return sources, pieces.select(
+        "slot", place.alias("place"), "source_no", "source", "doc_id", "text_id", "size", "pass",
+        (start - F.col("begin")).alias("first_word"), (end - start).alias("n_words"),
+    )
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
-    """doc_id, text_id, size, source_size, target and taken for every document; options as for `mix`."""
+    """doc_id, text_id, size, source_size, target, taken and first_place for every document; options as for `mix`.
+
+    first_place is where in the mix the document's first taken word stands, null if none is taken.
+    Null texts have no words, rows without source are a source of their own, and repeated rows
+    are one document with the words of all.
+    """
     sizes = measured(docs).checkpoint()
     sources, pieces = mix(sizes, **options)
-    taken = pieces.groupBy("doc_id", "text_id", "source_no").agg(F.sum("n_words").alias("taken"))
+    taken = pieces.groupBy("doc_id", "text_id", "source_no").agg(F.sum("n_words").alias("taken"), F.min("place").alias("first_place"))
     rows = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop("source")
     same = rows["doc_id"].eqNullSafe(taken["doc_id"]) & (rows["text_id"] == taken["text_id"]) & (rows["source_no"] == taken["source_no"])
-    return rows.join(taken, same, "left").select(rows["doc_id"], rows["text_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return rows.join(taken, same, "left").select(rows["doc_id"], rows["text_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_place")
+
+
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """The rows of docs, all columns, as often as the mix takes them and in its order; options as for `mix`.
+
+    Documents stay whole: one that the end of its source's target cuts is there if at least half
+    of it is taken.  Those without words are left out.  Repeated rows are taken together.
+    """
+    _, pieces = mix(measured(docs).checkpoint(), **options)
+    times = pieces.groupBy("doc_id", "source", "text_id", "size", "pass").agg(F.min("place").alias("place"), F.sum("n_words").alias("taken"))
+    times = times.where("2 * taken >= size").select(F.struct("doc_id", "source", "text_id").alias("key"), "place")
+    rows = docs.select(F.struct("doc_id", "source", F.xxhash64("text").alias("text_id")).alias("own"), F.struct("*").alias("row"))
+    return rows.join(times, F.col("own") == F.col("key")).orderBy("place").select("row.*")

@@ -231,12 +231,12 @@ def read_file(path: str, doc_ids: set[int] | None = None) -> Iterator[tuple[int,
             yield int(doc["doc_id"]), ids[doc["begin"] : int(doc["begin"]) + int(doc["n"])]
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
-    """Write the ids of all documents to `folder` by ascending doc_id; returns the list of files.
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Write the ids of all documents to `folder` by ascending doc_id, or other columns; returns the list of files.
 
     Each document ends with end_id; null and empty texts are that id alone.  Rows without doc_id
-    come first, under the smallest 64-bit number; repeated rows are written as often as they
-    occur.  `part` numbers the files in order of doc_id.
+    are written under the smallest 64-bit number, and so come first in order of doc_id; repeated
+    rows are written as often as they occur.  `part` numbers the files in order.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -260,9 +260,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
         if n_docs:
             yield pa.record_batch([pa.array([x], t) for x, t in ((part, pa.int32()), (path, pa.string()), (first[0], pa.int64()), (n_docs, pa.int64()), (n_tokens, pa.int64()))], names=[x.split()[0] for x in FILES.split(", ")])
 
-    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
+    keys = [f"_key{k}" for k in range(len(order))]
+    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text", *(F.col(c).alias(k) for c, k in zip(order, keys, strict=True)))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ordered.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id").mapInArrow(write, FILES).checkpoint()
+    return ordered.repartitionByRange(n, *keys).sortWithinPartitions(*keys).select("doc_id", "text").mapInArrow(write, FILES).checkpoint()
 
 
 def read_tokens(files: DataFrame) -> DataFrame:
