@@ -9,8 +9,10 @@ removed.  Three passes keep the exact comparison small:
    often as any window it stands for.  Tasks count anchors in count-min sketches, which are
    added up; only "counted twice or more" is kept of the sum, a bitmap of fixed size.
 2. Windows whose anchor may be repeated are grouped exactly by a 96-bit fingerprint, and all
-   but the first of each group are marked.  The sketch never underestimates, so no repeated
-   window is missed; a crowded sketch costs time, not results.
+   but the first of each group are marked.  A task marks what repeats within its own slice of
+   text and sends only the first of each group on, so a passage that all documents share is
+   compared once a slice, not once a document.  The sketch never underestimates, so no
+   repeated window is missed; a crowded sketch costs time, not results.
 3. The marks return to their documents, which drop the covered words.
 
 Null and blank texts have no words.  Rows without doc_id count as one document before all
@@ -111,11 +113,32 @@ def _maybe_repeated(bits: np.ndarray, prints: np.ndarray, cells: int) -> np.ndar
     return out
 
 
+def _in_groups(one: np.ndarray, two: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows sorted by fingerprint, then place; the first of each group of equal ones, and those that start later than it."""
+    order = np.lexsort((start, doc, two, one))
+    one, two, doc, start = one[order], two[order], doc[order], start[order]
+    head = np.ones(len(one), dtype=bool)
+    head[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    group = np.flatnonzero(head)[np.cumsum(head) - 1]  # where each one's group begins
+    return one, two, doc, start, head, (doc != doc[group]) | (start != start[group])
+
+
+def _marks(doc: np.ndarray, start: np.ndarray, n: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Marked windows packed by share of the documents."""
+    share = _share(doc, n)
+    order = np.lexsort((start, doc, share))
+    doc, start = doc[order], start[order].astype(np.int64)
+    edges = np.searchsorted(share[order], np.arange(n + 1))
+    for k in np.flatnonzero(np.diff(edges)).tolist():
+        yield k, packed.pack(doc[edges[k] : edges[k + 1]]), packed.pack(start[edges[k] : edges[k + 1]])
+
+
 def later_windows(docs: DataFrame, size: int, cells: int = SKETCH_CELLS) -> DataFrame:
     """Document and first word of all windows that have an earlier equal window, packed by share of the documents."""
     spark = docs.sparkSession
     sketch = spark.sparkContext.broadcast(repeated_anchors(docs, size, cells))
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sent_as = pa.schema([("bucket", pa.int64()), ("one", pa.binary()), ("two", pa.binary()), ("doc", pa.binary()), ("start", pa.binary())])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,8 +156,10 @@ def later_windows(docs: DataFrame, size: int, cells: int = SKETCH_CELLS) -> Data
                 text = np.searchsorted(found.first, starts, side="right") - 1
                 doc = part.column("doc_id").to_numpy(zero_copy_only=False)[text]
                 start = starts - found.first[text]
-                order = np.lexsort((start, doc, two, one))
-                one, two, doc, start = one[order], two[order], doc[order], start[order]
+                one, two, doc, start, head, later = _in_groups(one, two, doc, start)
+                for k, own, places in _marks(doc[later], start[later], n_buckets):
+                    yield pa.record_batch([pa.array([x], t) for x, t in zip((k, None, None, own, places), sent_as.types, strict=True)], schema=sent_as)
+                one, two, doc, start = one[head], two[head], doc[head], start[head]
                 edges = packed.cuts(one, n_buckets)
                 for b in np.flatnonzero(np.diff(edges)):
                     at = slice(edges[b], edges[b + 1])
@@ -147,26 +172,20 @@ def later_windows(docs: DataFrame, size: int, cells: int = SKETCH_CELLS) -> Data
         rows: dict[int, list[dict]] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                rows.setdefault(row.pop("bucket"), []).append(row)
+                bucket = row.pop("bucket")
+                if row["one"] is None:  # marked already; the bucket is the share
+                    yield pa.record_batch({"share": pa.array([bucket]), "doc": pa.array([row["doc"]], pa.binary()), "start": pa.array([row["start"]], pa.binary())})
+                else:
+                    rows.setdefault(bucket, []).append(row)
         while rows:
             _, own = rows.popitem()
             one = np.concatenate([packed.unpack_sorted(r["one"]) for r in own])
             two = np.concatenate([np.frombuffer(r["two"], dtype=np.uint32) for r in own])
             doc = np.concatenate([packed.unpack(r["doc"], np.int64) for r in own])
             start = np.concatenate([packed.unpack(r["start"], np.int64) for r in own])
-            order = np.lexsort((start, doc, two, one))
-            one, two, doc, start = one[order], two[order], doc[order], start[order]
-            head = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])]
-            group = np.flatnonzero(head)[np.cumsum(head) - 1]  # where each one's group begins
-            later = (doc != doc[group]) | (start != start[group])
-            doc, start = doc[later], start[later]
-            share = _share(doc, n_buckets)
-            order = np.lexsort((start, doc, share))
-            doc, start = doc[order], start[order]
-            edges = np.searchsorted(share[order], np.arange(n_buckets + 1))
-            for k in np.flatnonzero(np.diff(edges)):
-                at = slice(edges[k], edges[k + 1])
-                yield pa.record_batch({"share": pa.array([k]), "doc": pa.array([packed.pack(doc[at])], pa.binary()), "start": pa.array([packed.pack(start[at].astype(np.int64))], pa.binary())})
+            _, _, doc, start, _, later = _in_groups(one, two, doc, start)
+            for k, own, places in _marks(doc[later], start[later], n_buckets):
+                yield pa.record_batch({"share": pa.array([k]), "doc": pa.array([own], pa.binary()), "start": pa.array([places], pa.binary())})
 
     sent = docs.select("doc_id", "text").mapInArrow(candidates, "bucket long, one binary, two binary, doc binary, start binary")
     return sent.repartition(n_buckets, "bucket").mapInArrow(mark, "share long, doc binary, start binary")
