@@ -53,6 +53,22 @@ def test_links_match_brute_force(spark, block):
     assert got == {k: (least[k], len(links[k])) for k in links}
 
 
+def test_lone_pairs_are_linked_at_the_default_recall(spark):
+    """Pairs that no third document helps to find, barely similar enough."""
+    rng = random.Random(21)
+    texts = []
+    for _ in range(500):
+        own = sentence(rng, 56).split()
+        texts.append(" ".join(own))
+        own[28] = "changed"
+        texts.append(" ".join(own))
+    like = [len(_shingles(a) & _shingles(b)) / len(_shingles(a) | _shingles(b)) for a, b in zip(texts[::2], texts[1::2], strict=True)]
+    assert all(0.8 <= x <= 0.83 for x in like)
+    found = {r.doc_id: r.class_id for r in near_duplicates(_docs(spark, texts)).collect()}
+    assert all(found[k] in (k, k - k % 2) for k in found)
+    assert sum(found[k] == k - 1 for k in range(1, 1000, 2)) >= 485
+
+
 def test_one_row_of_each_class_stays(odd_docs, no_docs):
     kept = one_of_each_class(odd_docs)
     assert kept.columns == odd_docs.columns
