@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions import matched_emotes, parse_emote_list
 from chatterlens.functions.emotes import message_tokens
-from chatterlens.operators.joins import lookup_join
+from chatterlens.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes, lookup_join
 
 
 def parse_emote_lists(lists: DataFrame) -> DataFrame:
@@ -39,34 +39,56 @@ def attach_emote_lists(messages: DataFrame, emote_lists: DataFrame) -> DataFrame
     return joined.select("file_name", "line_no", "channel", "message", "sentiment", "emotes", "length")
 
 
-def emote_uses(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
-    """One row per distinct word of a message and list of its channel that names
-    it, with the message's columns.
-
-    ``emote`` is the word; ``list_no`` tells the channel's different lists apart
-    and ``lists`` says how often that list occurs.  Words look their emote up in a
-    hash table, so the cost of a message depends on its words, however long the
-    lists are."""
+def _listed_names(emote_lists: DataFrame) -> DataFrame:
+    """``channel, emote, list_no, lists``: the names on each different list of a channel,
+    and how often that list occurs."""
     by_content = Window.partitionBy("channel").orderBy("emotes")
     lists = emote_lists.groupBy("channel", "emotes").agg(F.count(F.lit(1)).alias("lists"))
     lists = lists.withColumn("list_no", F.row_number().over(by_content))
-    names = lists.select("channel", F.explode(F.array_distinct("emotes")).alias("emote"), "list_no", "lists")
+    return lists.select("channel", F.explode(F.array_distinct("emotes")).alias("emote"), "list_no", "lists").where("emote is not null")
+
+
+def _find_in_lists(said: DataFrame, emote_lists: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Messages with ``emotes_in_msg``, once for each different list of their channel, and
+    ``lists``, how often that list occurs.  For names too many to broadcast: a message
+    meets whole lists, so it is shuffled at most once and not once for each of its words."""
+    lists = emote_lists.groupBy("channel", "emotes").agg(F.count(F.lit(1)).alias("lists"))
+    joined = lookup_join(said, lists, ["channel"], max_broadcast_bytes=max_broadcast_bytes)
+    return joined.withColumn("emotes_in_msg", matched_emotes(F.col("message"), F.col("emotes"))).drop("emotes")
+
+
+def emote_uses(messages: DataFrame, emote_lists: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """One row per distinct word of a message and list of its channel that names
+    it, with the message's columns.
+
+    ``emote`` is the word and ``lists`` says how often that list occurs.  Words look
+    their emote up in a hash table of all names, so the cost of a message depends on
+    its words, however long the lists are; ``list_no`` then tells the channel's lists
+    apart.  Names too many to broadcast are searched list by list instead."""
+    names = _listed_names(emote_lists)
     said = messages.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
+    if estimated_bytes(names) > max_broadcast_bytes:
+        return _find_in_lists(said, emote_lists, max_broadcast_bytes).withColumn("emote", F.explode("emotes_in_msg")).drop("emotes_in_msg")
     tokens = said.withColumn("emote", F.explode(F.array_distinct(message_tokens(F.col("message")))))
-    return lookup_join(tokens, names.where("emote is not null"), ["channel", "emote"])
+    return tokens.join(F.broadcast(names), ["channel", "emote"])
 
 
-def find_emotes(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
+def find_emotes(messages: DataFrame, emote_lists: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Messages that use an emote of their channel, once per list row naming one,
     with the distinct names used sorted by code point in ``emotes_in_msg``.
 
-    The same rows as ``match_emotes(attach_emote_lists(...))``, gathered from
-    words instead of searched in lists; only messages with an emote are shuffled."""
+    The same rows as ``match_emotes(attach_emote_lists(...))``; each message is
+    shuffled at most once."""
     cols = ["file_name", "line_no", "channel", "message", "sentiment"]
-    uses = emote_uses(messages.select(*cols), emote_lists)
-    # Copies of a message have the same emotes, so each name counts the copies.
-    found = uses.groupBy(*cols, "list_no", "lists").agg(F.sort_array(F.collect_set("emote")).alias("emotes_in_msg"), F.count(F.lit(1)).alias("_n"))
-    times = (F.col("_n") / F.size("emotes_in_msg") * F.col("lists")).cast("int")
+    said = messages.select(*cols)
+    if estimated_bytes(_listed_names(emote_lists)) > max_broadcast_bytes:
+        said = said.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
+        found, times = _find_in_lists(said, emote_lists, max_broadcast_bytes).where(F.size("emotes_in_msg") > 0), F.col("lists").cast("int")
+    else:
+        uses = emote_uses(said, emote_lists, max_broadcast_bytes)
+        # Copies of a message have the same emotes, so each name counts the copies.
+        found = uses.groupBy(*cols, "list_no", "lists").agg(F.sort_array(F.collect_set("emote")).alias("emotes_in_msg"), F.count(F.lit(1)).alias("_n"))
+        times = (F.col("_n") / F.size("emotes_in_msg") * F.col("lists")).cast("int")
     return found.withColumn("_k", F.explode(F.sequence(F.lit(1), times))).select(*cols, "emotes_in_msg")
 
 

@@ -127,3 +127,14 @@ def test_messages_are_not_searched_for_each_name_of_a_list(spark):
     for found in (emotes.find_emotes(msgs, lists), emotes.emote_pairs(msgs, lists)):
         plan = found._jdf.queryExecution().sparkPlan().toString()
         assert "array_intersect" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_large_lists_meet_each_message_once_and_find_the_same(spark):
+    made_up = spark.createDataFrame(
+        [("f", k, "c", "Kappa hi Kappa a b c", 0.25) for k in range(40)] + [("f", 90, "c", "Pog", None)] * 2 + [("f", 91, "d", "Pog  \tKappa é Pog", -0.5), ("f", 92, "d", None, 0.5), ("f", 93, None, "Kappa", 0.5)], MSG)
+    lists = emotes.parse_emote_lists(spark.createDataFrame(
+        [("c", "['Kappa', 'Pog']"), ("c", "['Kappa', 'Pog']"), ("c", "['hi', 'Kappa', 'hi']"), ("d", "['é', 'Pog', '']")], "channel string, emotelist string"))
+    for find in (emotes.find_emotes, emotes.emote_uses):
+        small, large = find(made_up, lists), find(made_up, lists, max_broadcast_bytes=0)
+        assert sorted(large.collect(), key=str) == sorted(small.select(*large.columns).collect(), key=str)
+        assert "explode(array_distinct(array_remove(split(" not in large._jdf.queryExecution().optimizedPlan().toString()
