@@ -146,3 +146,14 @@ def test_compaction_sorts_the_lines_once(spark):
     assert sorted(map(tuple, logs.collect())) == [("", 1, ""), ("007", 1, "a"), ("007", 2, "b"), ("a=b/c", 1, "é")]
     plan = logs._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan and "rangepartitioning" not in plan
+
+
+def test_small_log_files_are_read_once_and_keep_all_their_lines(spark, tmp_path):
+    """File contents are made up for the test."""
+    contents = {"a.txt": "one\n\nst\rray\r\n\n", "b.txt": "\ufeffx\ny", "c.txt": "", "d.txt": "\n", "large.txt": "line\n" * 300_000}
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+    got = text_logs.read_chat_logs(spark, str(tmp_path))
+    small = sorted(tuple(r) for r in got.where("file_name <> 'large.txt'").collect())
+    assert small == [("a.txt", 1, "one"), ("a.txt", 2, ""), ("a.txt", 3, "st\rray\r"), ("a.txt", 4, ""), ("b.txt", 1, "x"), ("b.txt", 2, "y"), ("d.txt", 1, "")]
+    assert tuple(got.where("file_name = 'large.txt'").selectExpr("count(*)", "max(line_no)", "count(distinct line_no)").first()) == (300_000,) * 3
