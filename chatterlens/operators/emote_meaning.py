@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,22 +77,71 @@ def emote_combinations(messages: DataFrame, emote_lists: DataFrame, least: int =
     return result.select(F.array_join(F.array_append("others", F.col("last")), " ").alias("emotes"), "n_messages", "avg_sentiment", (F.col("n_messages") / rows / F.col("_chance")).alias("lift"))
 
 
-def _solve(uses: pd.DataFrame, n: int, tolerance: float, most_rounds: int) -> pd.DataFrame:
-    """The equations of ``own_effects`` for few enough sets of emotes."""
-    kind, emote = pd.factorize(uses["kind"])[0], pd.Categorical(uses["emote"])
-    weights, names = uses["n"].to_numpy(), emote.categories
-    counts, r = (np.bincount(emote.codes, v, len(names)) for v in (weights, uses["total"]))
-    scale, x = 1 / (counts * (1 - counts / n) + 1), np.zeros(len(names))
+def _solve(product: Callable[[np.ndarray], np.ndarray], counts: np.ndarray, r: np.ndarray, n: int, tolerance: float, most_rounds: int) -> np.ndarray:
+    """The effects of ``own_effects`` by conjugate gradients; ``product`` multiplies the
+    counts of emotes found together with a vector.
+
+    The shared level is the mean less the mean of all effects, which leaves the equations
+    (counts together - n_i * n_j / n + identity) * effects = sums.  Their matrix is at least the
+    identity, so the effects are as near as what remains of the sums, r, is near zero."""
+    scale, x = 1 / (counts * (1 - counts / n) + 1), np.zeros(len(counts))
     p, size = r * scale, r * r @ scale
     for _ in range(most_rounds):
         if r @ r <= tolerance**2:
             break
-        q = np.bincount(emote.codes, weights * np.bincount(kind, p[emote.codes])[kind], len(names)) - counts * (p @ counts / n) + p
+        q = product(p) - counts * (p @ counts / n) + p
         step = size / (p @ q)
         x, r = x + step * p, r - step * q
         size, before = r * r @ scale, size
         p = r * scale + size / before * p
-    return pd.DataFrame({"emote": names.astype(object), "n_messages": counts.astype(np.int64), "own_effect": x})
+    return x
+
+
+def _local_product(uses: pd.DataFrame, names: pd.Index) -> Callable[[np.ndarray], np.ndarray]:
+    """``product`` of few enough sets of emotes."""
+    kind, emote, weights = pd.factorize(uses["kind"])[0], names.get_indexer(uses["emote"]), uses["n"].to_numpy()
+    return lambda p: np.bincount(emote, weights * np.bincount(kind, p[emote])[kind], len(names))
+
+
+def _numbered_sets(kinds: DataFrame, names: pd.Index) -> DataFrame:
+    """``n, ids``: each set of emotes as positions in ``names``, similar sets in the same task."""
+    shared = kinds.sparkSession.sparkContext.broadcast(pa.array(names, pa.string()))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column("emotes_in_msg")
+            ends = np.cumsum(np.r_[0, pc.list_value_length(sets).to_numpy(zero_copy_only=False)])
+            ids = pc.index_in(sets.flatten().cast(pa.string()), value_set=shared.value)
+            yield pa.record_batch({"n": batch.column("n"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)})
+
+    return kinds.select("n", "emotes_in_msg").repartitionByRange("emotes_in_msg").mapInArrow(number, "n long, ids array<int>")
+
+
+def _shared_product(sets: DataFrame, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``product`` over the sets of ``_numbered_sets``: every task multiplies its own sets,
+    and only one sum for each emote in them is exchanged."""
+
+    def product(p: np.ndarray) -> np.ndarray:
+        shared = sets.sparkSession.sparkContext.broadcast(p)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            p, out, seen = shared.value, np.zeros(size), np.zeros(size, bool)
+            for batch in batches:
+                ids = batch.column("ids").flatten().to_numpy()
+                kind = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column("ids")).to_numpy(zero_copy_only=False))
+                sums = np.bincount(kind, p[ids], len(batch)) * batch.column("n").to_numpy()
+                np.add.at(out, ids, sums[kind])
+                seen[ids] = True
+            at = np.flatnonzero(seen)
+            yield pa.record_batch({"id": pa.array(at, pa.int32()), "q": pa.array(out[at])})
+
+        found = sets.mapInArrow(multiply, "id int, q double").groupBy("id").agg(F.sum("q").alias("q")).toArrow()
+        shared.destroy()
+        q = np.zeros(size)
+        q[found.column("id").to_numpy()] = found.column("q").to_numpy()
+        return q
+
+    return product
 
 
 def own_effects(messages: DataFrame, emote_lists: DataFrame, tolerance: float = 1e-9, most_rounds: int = 500, most_local: int = 1 << 20) -> DataFrame:
@@ -101,10 +154,11 @@ def own_effects(messages: DataFrame, emote_lists: DataFrame, tolerance: float =
     Rows without sentiment are left out of the fit.
 
     The solution is approached by conjugate gradients until every effect is within
-    ``tolerance``.  Messages with the same emotes are summed up first; each round joins
-    these with the current direction, so no matrix over all pairs of emotes is built.
-    Up to ``most_local`` such sums, one per emote and set, are solved for in the
-    driver's memory, where a round takes no time."""
+    ``tolerance``.  Messages with the same emotes are summed up first; no matrix over all
+    pairs of emotes is built.  The driver holds a few numbers for each emote, and the sets
+    of emotes stay where they are: a round sends those numbers to the tasks and adds up
+    what they find.  Up to ``most_local`` sums, one per emote and set, are solved for in
+    the driver's memory, where a round takes no time."""
     spark = messages.sparkSession
     checkpoint_root(spark)
     scored = messages.where("sentiment is not null")
@@ -116,28 +170,15 @@ def own_effects(messages: DataFrame, emote_lists: DataFrame, tolerance: float =
     mean = total / n
     kinds = find_emotes(scored, emote_lists).groupBy("emotes_in_msg").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("sentiment") - mean).alias("total"))
     kinds = kinds.withColumn("kind", F.monotonically_increasing_id()).checkpoint()
-    uses = kinds.select("kind", "n", "total", F.explode("emotes_in_msg").alias("emote")).checkpoint()
-    if uses.count() <= most_local:
-        return spark.createDataFrame(_solve(uses.toPandas(), n, tolerance, most_rounds), "emote string, n_messages long, own_effect double")
-    # The shared level is the mean less the mean of all effects, which leaves the equations
-    # (counts together - n_i * n_j / n + identity) * effects = sums.  Their matrix is at least the
-    # identity, so the effects are as near as what remains of the sums, r, is near zero.
-    each, scale = F.col("n_messages"), F.lit(1.0) / (F.col("n_messages") * (1 - F.col("n_messages") / F.lit(n)) + 1)
-    state = uses.groupBy("emote").agg(F.sum("n").alias("n_messages"), F.sum("total").alias("r"))
-    state = state.select("emote", "n_messages", F.lit(0.0).alias("x"), "r", (F.col("r") * scale).alias("p"))
-    level = state.agg(F.sum(F.col("p") * each)).first()[0] or 0.0
-    r, p, q = F.col("r"), F.col("p"), F.col("q")
-    wanted = {"rr": r * r, "rrs": r * r * scale, "rqs": r * q * scale, "qqs": q * q * scale, "pq": p * q, "rns": r * each * scale, "qns": q * each * scale, "pn": p * each}
-    for _ in range(most_rounds):
-        sums = uses.join(state.select("emote", "p"), "emote").groupBy("kind").agg(F.sum("p").alias("_p"))
-        product = uses.join(sums, "kind").groupBy("emote").agg(F.sum(F.col("n") * F.col("_p")).alias("q"))
-        state = state.join(product, "emote").withColumn("q", q - each * (level / n) + p).checkpoint()
-        s = state.agg(*(F.sum(v).alias(k) for k, v in wanted.items())).first()
-        if not s.rr or s.rr < tolerance**2:
-            break
-        step = s.rrs / s.pq
-        turn = max(0.0, 1 - 2 * step * s.rqs / s.rrs + step * step * s.qqs / s.rrs)
-        level = s.rns - step * s.qns + turn * s.pn
-        left = r - step * q
-        state = state.select("emote", "n_messages", (F.col("x") + step * p).alias("x"), left.alias("r"), (left * scale + turn * p).alias("p"))
-    return state.select("emote", "n_messages", F.col("x").alias("own_effect"))
+    uses = kinds.select("kind", "n", "total", F.explode("emotes_in_msg").alias("emote"))
+    each = uses.groupBy("emote").agg(F.sum("n").alias("n_messages"), F.sum("total").alias("total"), F.count(F.lit(1)).alias("sets")).toArrow().to_pandas()
+    names, counts, sums = pd.Index(each["emote"]), each["n_messages"].to_numpy(), each["total"].to_numpy()
+    if each["sets"].sum() <= most_local:
+        effects = _solve(_local_product(uses.select("kind", "n", "emote").toArrow().to_pandas(), names), counts, sums, n, tolerance, most_rounds)
+    else:
+        sets = _numbered_sets(kinds, names).persist()
+        try:
+            effects = _solve(_shared_product(sets, len(names)), counts, sums, n, tolerance, most_rounds)
+        finally:
+            sets.unpersist()
+    return spark.createDataFrame(pa.table({"emote": pa.array(names, pa.string()), "n_messages": counts, "own_effect": effects}))

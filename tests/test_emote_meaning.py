@@ -8,8 +8,10 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from chatterlens.operators import emote_meaning
@@ -97,3 +99,18 @@ def test_own_effects_solve_the_least_squares(chat, most_local):
     assert [got[e].n_messages for e in names] == x[:, 1:].sum(axis=0).tolist()
     assert emote_meaning.own_effects(messages.limit(0), lists).isEmpty()
     assert emote_meaning.own_effects(messages.where("message = 'hi'"), lists).isEmpty()
+
+
+def test_rounds_of_own_effects_exchange_one_sum_for_each_emote(chat):
+    messages, lists, points = chat
+    sets = Counter(tuple(e) for *_, e in points if e)
+    kinds = messages.sparkSession.createDataFrame([(n, list(e)) for e, n in sets.items()], "n long, emotes_in_msg array<string>")
+    names = pd.Index(sorted(NAMES))
+    numbered = emote_meaning._numbered_sets(kinds, names)
+    uses = pd.DataFrame([(k, n, e) for k, (own, n) in enumerate(sets.items()) for e in own], columns=["kind", "n", "emote"])
+    p = np.arange(1.0, len(names) + 1)
+    assert emote_meaning._shared_product(numbered, len(names))(p) == pytest.approx(emote_meaning._local_product(uses, names)(p))
+    before = {*Path(messages.sparkSession.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir()}
+    emote_meaning.own_effects(messages, lists, most_local=0)
+    after = {*Path(messages.sparkSession.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir()}
+    assert len(after - before) <= 1  # the sets alone are kept, and nothing for each round
