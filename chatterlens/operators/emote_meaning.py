@@ -26,14 +26,17 @@ def meaning_certainty(messages: DataFrame, emote_lists: DataFrame) -> DataFrame:
     one chatter are alike, so the error is taken over chatters, not over uses: a few
     people who use an emote all day make it no more certain.  With a single chatter
     error and interval are null.  Uses without a user belong to one more chatter;
-    messages without sentiment count as uses and for nothing else."""
+    messages without sentiment count as uses and for nothing else.
+
+    Uses are summed up by chatter once and kept, as both the means and the errors read them."""
+    checkpoint_root(messages.sparkSession)
     uses = emote_uses(messages.select("channel", "user", "message", "sentiment"), emote_lists)
     chatters = uses.groupBy("emote", "user").agg(
-        F.sum("lists").alias("_n"), F.sum(F.when(F.col("sentiment").isNotNull(), F.col("lists"))).alias("_scored"), F.sum(F.col("sentiment") * F.col("lists")).alias("_sum"))
+        F.sum("lists").alias("_n"), F.sum(F.when(F.col("sentiment").isNotNull(), F.col("lists"))).alias("_scored"), F.sum(F.col("sentiment") * F.col("lists")).alias("_sum")).drop("user").checkpoint()
     means = chatters.groupBy("emote").agg(
         F.try_divide(F.sum("_sum"), F.sum("_scored")).alias("avg_sentiment"), F.sum("_n").alias("n_messages"), F.count(F.lit(1)).alias("n_chatters"))
     away = F.col("_sum") - F.col("avg_sentiment") * F.col("_scored")
-    squares = lookup_join(chatters, means.select("emote", "avg_sentiment"), ["emote"], salt_from=["emote", "user"]).groupBy("emote").agg(F.sum(away * away).alias("_squares"))
+    squares = lookup_join(chatters, means.select("emote", "avg_sentiment"), ["emote"]).groupBy("emote").agg(F.sum(away * away).alias("_squares"))
     n = F.col("n_chatters")
     error = F.when(n > 1, F.sqrt(n / F.nullif(n - 1, F.lit(0)) * F.col("_squares")) / F.col("n_messages"))
     found = means.join(squares, "emote").withColumn("std_error", error)

@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from chatterlens.operators import emote_meaning
 
@@ -114,3 +115,17 @@ def test_rounds_of_own_effects_exchange_one_sum_for_each_emote(chat):
     emote_meaning.own_effects(messages, lists, most_local=0)
     after = {*Path(messages.sparkSession.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir()}
     assert len(after - before) <= 1  # the sets alone are kept, and nothing for each round
+
+
+def test_certainty_reads_the_messages_once(chat):
+    messages, lists, _ = chat
+    read = messages.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(sentiment):
+        read.add(1)
+        return sentiment
+
+    once = messages.localCheckpoint().withColumn("sentiment", counted.asNondeterministic()("sentiment"))
+    emote_meaning.meaning_certainty(once, lists).collect()
+    assert 0 < read.value <= messages.count()
