@@ -25,19 +25,18 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chatterlens.llm import words
+from chatterlens.sources.stores import open_store as _open
 
 FRAME_IDS = 1 << 18
 FILES = "part int, path string, first_doc long, n_docs long, n_tokens long"
@@ -50,18 +49,6 @@ _NO_ID = -(1 << 63)
 _REMEMBERED = 1 << 20
 
 
-#: Names under which Spark knows stores that the file library calls otherwise.
-_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    parts = urlparse(path)
-    if parts.scheme == "dbfs":  # mounted as a folder on every machine
-        return fs.LocalFileSystem(), f"/dbfs{parts.path}"
-    path = _SCHEMES.get(parts.scheme, parts.scheme) + path[len(parts.scheme) :]
-    return fs.FileSystem.from_uri(path) if parts.scheme not in ("", "file") else (fs.LocalFileSystem(), parts.path)
-
-
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once.
 

@@ -9,6 +9,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.operators import compaction, lines as line_ops
@@ -148,6 +149,24 @@ def test_compaction_sorts_the_lines_once(spark):
     assert "Sort" not in plan and "rangepartitioning" not in plan
 
 
+def test_channel_logs_are_reported_as_written_and_readable_by_spark(spark):
+    """Names and lines are made up for the test."""
+    names = ["", "007", "a=b/c", "50%", "é x", "#q?", "{[^]}'\"", "back\\slash:*"]
+    rows = [(f"{name}-{day}.txt", n, f"\ufeff{name} {day} {n}") for name in names for day in (1, 2) for n in range(1, 4)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    out = os.path.join(fresh_dir(), "logs")
+    files = compaction.write_channel_logs(lines, out)
+    assert {r["channel"]: r["n"] for r in files.groupBy("channel").agg(F.sum("lines").alias("n")).collect()} == dict.fromkeys(names, 6)
+    found = spark.read.schema("value string, channel string").option("lineSep", "\n").text(out)
+    assert {r["channel"]: r["count"] for r in found.groupBy("channel").count().collect()} == {name or None: 6 for name in names}
+    want = [(name, 3 * (day - 1) + n, f"\ufeff{name} {day} {n}") for name in names for day in (1, 2) for n in range(1, 4)]
+    # The lines come from the files reported, not from a search of all folders.
+    logs = compaction.read_channel_logs(files)
+    assert sorted(map(tuple, logs.collect())) == sorted(want) and not logs.inputFiles()
+    with pytest.raises(FileExistsError):
+        compaction.write_channel_logs(lines, out)
+
+
 def test_small_log_files_are_read_once_and_keep_all_their_lines(spark, tmp_path):
     """File contents are made up for the test."""
     contents = {"a.txt": "one\n\nst\rray\r\n\n", "b.txt": "\ufeffx\ny", "c.txt": "", "d.txt": "\n", "large.txt": "line\n" * 300_000}
