@@ -31,8 +31,10 @@ NO_LANGUAGE = "und"
 _LEAST_BITS, _MOST_BITS = 20, 28
 _BLOCK = 1 << 15  # bits in a row of Spark's bitmap functions
 _SHARES = 32
-#: Text in a slice; a worker holds some 30 times as much while it counts.
+#: Text in a slice; a worker holds some 30 times as much while it counts words and pairs.
 _BYTES = 4 << 20
+#: Text in a slice whose phrases are counted: there may be five for each word, and all are held at once.
+_PHRASE_BYTES = 1 << 20
 #: Phrases that a task sums up over its slices before it sends them on.
 _HELD = 1 << 20
 
@@ -93,9 +95,9 @@ class _Slice:
         return pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(own)]).cast(pa.string())
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
+def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[_Slice]:
     for batch in batches:
-        for part in words.slices(batch, limit=_BYTES):
+        for part in words.slices(batch, limit=limit):
             yield _Slice(part)
 
 
@@ -103,7 +105,7 @@ def _frequent(texts: DataFrame, least: int) -> tuple[int, np.ndarray]:
     """A bitmap of the words and pairs that occur `least` times: how many leading bits of a fingerprint count, and the bits."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in _slices(batches, _BYTES):
             for prints in (part.prints, part.pairs()[part.goes_on]):
                 kinds, counts = np.unique(prints, return_counts=True)
                 yield pa.record_batch([pa.array(kinds.view(np.int64)), pa.array(counts)], names=["print", "n"])
@@ -191,7 +193,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
-        for part in _slices(batches):
+        for part in _slices(batches, _PHRASE_BYTES):
             found = pa.Table.from_batches(groups(part))
             waiting.append(found)
             held += len(found)
