@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.operators.emotes import emote_uses, find_emotes
+from chatterlens.operators.emotes import emote_sets, emote_uses, find_emotes
 from chatterlens.operators.joins import lookup_join
 from chatterlens.session import checkpoint_root
 
@@ -55,8 +55,9 @@ def emote_combinations(messages: DataFrame, emote_lists: DataFrame, least: int =
     frequent and in that message.  Messages with the same emotes are summed up
     first, so a chant of a hot channel is one row."""
     checkpoint_root(messages.sparkSession)
-    found = find_emotes(messages, emote_lists)
-    kinds = found.groupBy(F.col("emotes_in_msg").alias("all")).agg(F.count(F.lit(1)).alias("n"), F.sum("sentiment").alias("total"), F.count("sentiment").alias("scored"))
+    found = emote_sets(messages, emote_lists)
+    kinds = found.groupBy(F.col("emotes_in_msg").alias("all")).agg(
+        F.sum("lists").alias("n"), F.sum(F.col("sentiment") * F.col("lists")).alias("total"), F.coalesce(F.sum(F.when(F.col("sentiment").isNotNull(), F.col("lists"))), F.lit(0)).alias("scored"))
     kinds = kinds.withColumn("kind", F.monotonically_increasing_id()).checkpoint()
     rows = kinds.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     enough = F.sum("n") >= max(least, share * rows)

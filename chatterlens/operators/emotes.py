@@ -15,6 +15,9 @@ from chatterlens.functions import matched_emotes, parse_emote_list
 from chatterlens.functions.emotes import message_tokens
 from chatterlens.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes, lookup_join
 
+#: Searching lists of more names than this, on average, takes longer than looking up each word.
+LONG_LIST = 400
+
 
 def parse_emote_lists(lists: DataFrame) -> DataFrame:
     """``channel, emotes, length`` for every row with a well-formed, non-empty
@@ -92,6 +95,18 @@ def find_emotes(messages: DataFrame, emote_lists: DataFrame, max_broadcast_bytes
     return found.withColumn("_k", F.explode(F.sequence(F.lit(1), times))).select(*cols, "emotes_in_msg")
 
 
+def emote_sets(messages: DataFrame, emote_lists: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``emotes_in_msg, sentiment, lists``: the rows of ``find_emotes`` without their message,
+    equal lists of a channel as one row with their number.
+
+    Messages are searched where they are.  Only lists too large to broadcast, or long ones,
+    shuffle them."""
+    if emote_lists.agg(F.avg(F.size("emotes")) > LONG_LIST).first()[0]:
+        return find_emotes(messages, emote_lists, max_broadcast_bytes).select("emotes_in_msg", "sentiment", F.lit(1).cast("bigint").alias("lists"))
+    said = messages.where(F.col("channel").isNotNull() & F.col("message").isNotNull()).select("channel", "message", "sentiment")
+    return _find_in_lists(said, emote_lists, max_broadcast_bytes).where(F.size("emotes_in_msg") > 0).select("emotes_in_msg", "sentiment", "lists")
+
+
 def match_emotes(attached: DataFrame) -> DataFrame:
     """Keep rows whose message uses at least one of the row's emotes, with the
     distinct matched names sorted by code point in ``emotes_in_msg``."""

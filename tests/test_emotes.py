@@ -138,3 +138,17 @@ def test_large_lists_meet_each_message_once_and_find_the_same(spark):
         small, large = find(made_up, lists), find(made_up, lists, max_broadcast_bytes=0)
         assert sorted(large.collect(), key=str) == sorted(small.select(*large.columns).collect(), key=str)
         assert "explode(array_distinct(array_remove(split(" not in large._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sets_of_emotes_are_found_without_shuffling_messages(spark, monkeypatch):
+    msgs = spark.createDataFrame([("f", 1, "c", "Kappa hi Kappa", 0.25)] * 3 + [("f", 2, "c", "hi", None), ("f", 3, "d", "Pog Kappa", -0.5), ("f", 4, "d", None, 0.5), ("f", 5, None, "Kappa", 0.5)], MSG)
+    lists = emotes.parse_emote_lists(spark.createDataFrame([("c", "['Kappa']"), ("c", "['Kappa']"), ("c", "['hi', 'Kappa', 'hi']"), ("d", "['Pog', '']")], "channel string, emotelist string"))
+    want = sorted(((r.emotes_in_msg, r.sentiment) for r in emotes.find_emotes(msgs, lists).collect()), key=str)
+    found = emotes.emote_sets(msgs, lists)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "message" in line for line in plan.splitlines()) and "BroadcastHashJoin" in plan
+    large = emotes.emote_sets(msgs, lists, max_broadcast_bytes=0)
+    monkeypatch.setattr(emotes, "LONG_LIST", 0)
+    for rows in (found, large, emotes.emote_sets(msgs, lists)):
+        assert sorted(((r.emotes_in_msg, r.sentiment) for r in rows.collect() for _ in range(r.lists)), key=str) == want
+    assert emotes.emote_sets(msgs, lists.limit(0)).isEmpty()
